@@ -35,36 +35,38 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_ROOT_KEY = "spark.sparkelt.localSharedDir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Root of the shared working folder, from ``spark.checkpoint.dir``.
 
     When the setting is absent on a local session, a new private folder is
-    made under the system temporary directory and registered as the
-    checkpoint directory. On a cluster the setting is required.
+    made under the system temporary directory once per session and used as
+    the checkpoint directory too. On a cluster the setting is required.
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get("spark.checkpoint.dir", None)
+    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        # getCheckpointDir() appends a per-context id; its parent is the root.
-        return current.rstrip("/").rsplit("/", 1)[0]
+    local_root = spark.conf.get(_LOCAL_ROOT_KEY, None)
+    if local_root:
+        return local_root
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors"
         )
-    root = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    return root
+    local_root = tempfile.mkdtemp(prefix="run-")
+    spark.conf.set(_LOCAL_ROOT_KEY, local_root)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(local_root, "checkpoints"))
+    return local_root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint()`` has somewhere shared to write."""
+    root = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        root = shared_dir(spark)
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root + "/checkpoints")
+        spark.sparkContext.setCheckpointDir(root + "/checkpoints")
 
 
 def new_workspace(spark: SparkSession, purpose: str) -> str:
