@@ -22,6 +22,23 @@ FROM (
 WHERE rn = 1
 """
 
+# First raw row per order: least ingested_at, then least row, nulls lowest.
+FIRST_ORDER_ARRIVAL_SQL = """
+SELECT order_id, customer_id, order_status, order_purchase_timestamp, order_approved_at,
+       order_delivered_carrier_date, order_delivered_customer_date,
+       order_estimated_delivery_date, ingested_at
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY order_id
+    ORDER BY ingested_at, customer_id NULLS FIRST, order_status NULLS FIRST,
+             order_purchase_timestamp NULLS FIRST, order_approved_at NULLS FIRST,
+             order_delivered_carrier_date NULLS FIRST,
+             order_delivered_customer_date NULLS FIRST,
+             order_estimated_delivery_date NULLS FIRST) AS rn
+  FROM raw_orders)
+WHERE rn = 1
+"""
+
 ORPHAN_ORDERS_SQL = """
 SELECT order_id, customer_id, count(*) AS raw_rows
 FROM raw_orders o

@@ -19,16 +19,17 @@ UTF8_BOM = bytes.fromhex("EFBBBF")
 LATIN1 = "ISO-8859-1"
 
 
-def latest_landings(landed: DataFrame) -> DataFrame:
-    """Each path's latest landing (greatest modification_time, then file_id).
+def latest_landings(landed: DataFrame, *, first: bool = False) -> DataFrame:
+    """Each path's latest landing (greatest modification_time, then file_id),
+    or with ``first`` its earliest (least modification_time, then file_id).
 
     Only the small key columns are aggregated (combined map-side, so a path
     landed very often costs one row per task); the bytes are then fetched
     by a semi join on the unique file_id.
     """
-    winners = landed.groupBy("path").agg(
-        F.max(F.struct("modification_time", "file_id")).alias("w")
-    ).select(F.col("w.file_id").alias("file_id"))
+    order = F.struct("modification_time", "file_id")
+    pick = F.min(order) if first else F.max(order)
+    winners = landed.groupBy("path").agg(pick.alias("w")).select(F.col("w.file_id").alias("file_id"))
     return landed.join(winners, "file_id", "left_semi")
 
 
@@ -37,25 +38,29 @@ def is_archive(name: Column | str = "file_name") -> Column:
     return c.endswith(".zip")
 
 
-def archive_members(landed: DataFrame) -> DataFrame:
-    """One row per member file of each latest landed ZIP archive."""
-    archives = latest_landings(landed).where(is_archive()).select("path", "content")
+def archive_members(landed: DataFrame, *, first: bool = False) -> DataFrame:
+    """One row per member file of each latest (or first) landed ZIP archive."""
+    archives = latest_landings(landed, first=first).where(is_archive()).select("path", "content")
     return archives.mapInPandas(files.unzip_batches, files.MEMBER_SCHEMA)
 
 
-def candidates(landed: DataFrame) -> DataFrame:
-    """Latest non-archive files plus archive members.
+def candidates(landed: DataFrame, *, first: bool = False) -> DataFrame:
+    """Latest (or, with ``first``, earliest) non-archive files plus the
+    members of archives.
 
     Columns: PATH, FILE_NAME (the member name for members), LENGTH, CONTENT,
     DROP (the first two path segments, ``landing/<drop>``).
     """
-    plain = latest_landings(landed).where(~is_archive()).select(
+    picked = latest_landings(landed, first=first)
+    plain = picked.where(~is_archive()).select(
         F.col("path").alias("PATH"),
         F.col("file_name").alias("FILE_NAME"),
         F.col("length").alias("LENGTH"),
         F.col("content").alias("CONTENT"),
     )
-    members = archive_members(landed).select(
+    members = picked.where(is_archive()).select("path", "content").mapInPandas(
+        files.unzip_batches, files.MEMBER_SCHEMA
+    ).select(
         "PATH", F.col("MEMBER_NAME").alias("FILE_NAME"), "LENGTH", "CONTENT"
     )
     both = plain.unionByName(members)
