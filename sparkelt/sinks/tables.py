@@ -12,8 +12,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
 
@@ -42,19 +40,16 @@ def write_version(
 ) -> int:
     """Write ``df`` as Parquet to a folder that must not exist yet.
 
-    Returns the number of rows written, observed during the write itself
-    rather than by a second pass over the data.
+    Returns the number of rows written, counted from the Parquet footers of
+    the new files (no second pass over the data).
     """
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-        "errorifexists"
-    )
+    writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    return int(obs.get.get("rows", 0))
+    return df.sparkSession.read.parquet(location).count()
 
 
 def point_table(spark: SparkSession, name: str, location: str, df_schema) -> None:
