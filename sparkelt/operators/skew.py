@@ -5,7 +5,7 @@ third of the rows makes one task do a third of the work. Here the heaviest
 keys of the large side are found with a map-side-combined count, their rows
 are spread over several salt values, and the matching rows of the other side
 are copied once per salt. All other keys join as usual, so the result is
-exactly that of the plain join.
+exactly that of the plain join. When no key is hot the plain join is used.
 """
 
 from __future__ import annotations
@@ -73,16 +73,16 @@ def salted_join(
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
     keys = list(keys)
-    # Bounded by max_hot_keys rows, so broadcasting it is safe.
-    hot = F.broadcast(
-        hot_keys(
-            large,
-            keys,
-            hot_rows=hot_rows,
-            max_hot_keys=max_hot_keys,
-            max_salts=max_salts,
-        )
+    # One small job finds the hot keys; its result is bounded by
+    # max_hot_keys rows, so it is safe to bring back and broadcast.
+    found = hot_keys(
+        large, keys, hot_rows=hot_rows, max_hot_keys=max_hot_keys, max_salts=max_salts
     )
+    listed = found.collect()
+    if not listed:
+        return large.join(small, keys, how)
+    spark = large.sparkSession
+    hot = F.broadcast(spark.createDataFrame(listed, found.schema))
     salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(_SALTS))
     big = large.join(hot, keys, "left").withColumn(
         _SALT, F.coalesce(salt_of_row, F.lit(0)).cast("int")
