@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkelt.functions.temporal import parse_timestamp_ntz
 from sparkelt.plans import marts
 from sparkelt.sources import landing
 

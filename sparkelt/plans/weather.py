@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkelt.functions.json_schema import INTEGER, NUMBER, TEXT, leaf_paths, with_validation
 from sparkelt.operators.latest import pick_per_key
+from sparkelt.session import spread
 from sparkelt.sinks.tables import write_version
 
 # The documented response: 23 scalar leaves and the list of conditions.
@@ -56,7 +57,7 @@ def checked(payloads: DataFrame, body: str = "body") -> DataFrame:
     it store its output once (see :func:`stage_checked`) so that each later
     plan reads plain columns.
     """
-    return with_validation(payloads, body, WEATHER_RESPONSE, "check")
+    return with_validation(spread(payloads), body, WEATHER_RESPONSE, "check")
 
 
 def json_validate(c: DataFrame) -> DataFrame:

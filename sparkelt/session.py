@@ -72,3 +72,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_workspace(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared root for one run of one job."""
     return f"{shared_dir(spark)}/sparkelt/{purpose}/{uuid.uuid4().hex}"
+
+
+def spread(df):
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions than that (for example one small file), before per-row work
+    that is costly. Inputs already split into enough partitions are left as
+    they are, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

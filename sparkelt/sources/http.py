@@ -6,7 +6,7 @@ an error message (null on success). The transport is injectable: the
 default uses the standard library; tests and replays pass their own. The
 API key is bound into the transport closure and never appears in a column
 or an error message. Spark re-runs a failed task, which repeats its
-requests, so store the responses once (as :func:`fetch_json` callers do)
+requests; store the responses once
 before deriving several results from them.
 """
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from conftest import bag, data_dir
 from sparkelt.plans import ingest, landing_reports
-from sparkelt.sources import landing
 from sparkelt.sources.files import UnsafeMemberError
 
 FOLDERS = ["sf0.01", "sf0.1", "odd"]
