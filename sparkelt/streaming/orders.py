@@ -29,6 +29,7 @@ from sparkelt.sinks.history import append_new, read_or_empty
 from sparkelt.sinks.tables import write_version
 
 FACT_KEYS = ["order_purchase_year", "order_status"]
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 FACT_SCHEMA = (
     "order_purchase_year int, order_status string, cnt_distinct_order bigint, cnt_distinct_customer bigint"
 )
@@ -63,6 +64,9 @@ def stream_fact_orders(
 ) -> VersionedTable:
     """Maintain ``fact_orders`` from a stream of raw orders until it is drained."""
     spark = raw_stream.sparkSession
+    # Distinct keys live in the state store; RocksDB keeps them on local
+    # disk instead of the executor heap, so state can exceed memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     table = VersionedTable(spark, out_root, FACT_SCHEMA)
     kept = raw_stream.where(marts.kept_status()).select(
         F.year(local_wall_time("order_purchase_timestamp", source_zone)).cast("int").alias("order_purchase_year"),

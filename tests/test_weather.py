@@ -219,3 +219,71 @@ def test_latest_per_city_prefers_newer_observation(spark):
     summary = w.daily_city_summary(w.distinct_observations(w.observations(w.checked(df)))).collect()
     by_city = {r.CITY_ID: (r.OBSERVATIONS, r.TEMP_MIN, r.TEMP_MAX) for r in summary}
     assert by_city == {7: (3, 10.0, 20.0), 8: (1, 31.0, 31.0)}
+
+
+def _py_int(v):
+    if isinstance(v, str):
+        return int(v.strip().split(".")[0])
+    return int(v)
+
+
+def _py_num(v):
+    return float(v.strip()) if isinstance(v, str) else float(v)
+
+
+def _py_leaf(v, kind):
+    return v if kind == "text" else _py_int(v) if kind == "integer" else _py_num(v)
+
+
+def test_flatten_full_matches_python(spark, sf001):
+    payloads = spark.read.parquet(f"{sf001}/weather_payloads.parquet")
+    want = []
+    for r in payloads.select("request_id", "body").collect():
+        if py_errors(r.body):
+            continue
+        b = json.loads(r.body)
+        leaves = []
+        for path, kind in w.leaf_paths(w.WEATHER_RESPONSE):
+            node = b
+            for part in path.split("."):
+                node = node[part]
+            leaves.append(_py_leaf(node, kind))
+        descs = [item["description"] for item in b["weather"]]
+        when = __import__("datetime").datetime.fromtimestamp(_py_int(b["dt"]), __import__("datetime").timezone.utc)
+        want.append((r.request_id, *leaves, len(descs), "\\n".join(descs) if descs else None, when))
+    got = w.flatten_full(w.checked(payloads))
+    assert got.columns[:3] == ["REQUEST_ID", "DT", "ID"] and got.columns[-1] == "OBSERVED_AT"
+    assert bag(got.collect()) == bag(want)
+
+
+def test_rejects_by_reason_matches_python(spark, odd):
+    payloads = spark.read.parquet(f"{odd}/weather_payloads.parquet")
+    by_path = {}
+    for r in payloads.select("request_id", "http_status", "body").collect():
+        for path in py_errors(r.body):
+            n, statuses = by_path.get(path, (0, set()))
+            by_path[path] = (n + 1, statuses | {r.http_status})
+    want = [(p, n, sorted(s)) for p, (n, s) in by_path.items()]
+    assert bag(w.rejects_by_reason(w.checked(payloads)).collect()) == bag(want)
+
+
+def test_history_and_daily_summary_match_python(spark, odd):
+    payloads = spark.read.parquet(f"{odd}/weather_payloads.parquet")
+    best = {}
+    for r in payloads.collect():
+        if py_errors(r.body):
+            continue
+        b = json.loads(r.body)
+        key = (_py_int(b["id"]), _py_int(b["dt"]))
+        rank = (r.requested_at, r.request_id)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, b["name"], _py_num(b["main"]["temp"]))
+    history = w.distinct_observations(w.observations(w.checked(payloads)))
+    got = {(r.CITY_ID, int(r.TIMESTAMP.timestamp())): (r.CITY, r.TEMP_VALUE) for r in history.collect()}
+    assert got == {k: (v[1], v[2]) for k, v in best.items()}
+    days = {}
+    for (city, ts), (_, _, temp) in best.items():
+        key = (city, __import__("datetime").date(1970, 1, 1) + __import__("datetime").timedelta(days=ts // 86400))
+        days.setdefault(key, []).append(temp)
+    want = [(c, d, len(t), min(t), max(t), sum(t) / len(t)) for (c, d), t in days.items()]
+    assert bag(w.daily_city_summary(history).collect()) == bag(want)
