@@ -49,7 +49,7 @@ def write_version(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    return df.sparkSession.read.parquet(location).count()
+    return df.sparkSession.read.schema(df.schema).parquet(location).count()
 
 
 def point_table(spark: SparkSession, name: str, location: str, df_schema) -> None:
