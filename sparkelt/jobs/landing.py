@@ -96,7 +96,10 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, routes = _landed(spark, data_dir), _routes(spark, data_dir)
     ingest.load_new_files(landed, routes, ledger_at, tables_root)
     ingest.load_once(landed, routes, ledger_at, tables_root)
-    tables = [r.table_name for r in routes.select("table_name").limit(MAX_ROUTES).collect()]
+    rows = routes.select("table_name").limit(MAX_ROUTES + 1).collect()
+    if len(rows) > MAX_ROUTES:
+        raise ValueError("too many file routes")
+    tables = [r.table_name for r in rows]
     return ingest.loaded_table_counts(spark, tables_root, sorted(tables))
 
 

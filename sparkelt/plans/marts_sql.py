@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each order-mart model returns.
+"""DuckDB SQL stating what each order-mart model returns.
 
 Tests run these over the same input tables, registered as views under their
 table names, and compare the rows with the Spark models.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order and customer reports."""
+"""DuckDB SQL stating what the order and customer reports return, used by the tests."""
 
 from sparkelt.plans.marts_sql import INT_ORDERS_JOIN_CUSTOMERS_SQL
 

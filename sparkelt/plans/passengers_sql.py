@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the passenger jobs."""
+"""DuckDB SQL stating what the passenger jobs return, used by the tests."""
 
 _KNOWN_MEAN = "(SELECT avg(Age) FILTER (WHERE NOT isnan(Age)) FROM passengers)"
 

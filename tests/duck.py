@@ -1,4 +1,4 @@
-"""Run reference SQL in DuckDB over the input tables, registered as views."""
+"""Run expected-result SQL in DuckDB over the input tables, registered as views."""
 
 from __future__ import annotations
 

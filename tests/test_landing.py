@@ -212,6 +212,8 @@ def _landed(spark, rows):
 
 def test_archive_member_names_cannot_escape(spark):
     t = dt.datetime(2018, 11, 1)
+    # Made up for the test: an archive whose member climbs out of its
+    # folder, and bytes that only pretend to be an archive.
     evil = _zip({"../escape.csv": b"a\n1\n"})
     df = _landed(spark, [(1, "landing/d/x.zip", "x.zip", t, len(evil), evil)])
     with pytest.raises(Exception, match="leaves the folder|UnsafeMember"):

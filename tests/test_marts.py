@@ -1,4 +1,4 @@
-"""Order marts: hand-worked example, reference SQL over the tables, the
+"""Order marts: hand-worked example, DuckDB SQL over the tables, the
 salted join, filter pushdown and safe table replacement."""
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from sparkelt.operators import checks
 from sparkelt.plans import marts, marts_sql
 from sparkelt.sinks.tables import publish_table
 
+# Invented orders and customers: a New Year crossing, a repeated row, an
+# orphan, other spellings and a null status, two accounts of one person.
 ORDERS = [
     ("o1", "c1", "delivered", "2018-01-01 01:30:00"),
     ("o2", "c2", "delivered", "2017-06-10 12:00:00"),
@@ -99,7 +101,7 @@ MART_SQL = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(MART_SQL))
-def test_models_match_reference_sql(spark, folder, name):
+def test_models_match_duckdb_sql(spark, folder, name):
     from conftest import data_dir
 
     d = data_dir(folder)

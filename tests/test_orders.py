@@ -1,4 +1,4 @@
-"""Order reports against reference SQL, brute-force checks of the running
+"""Order reports against DuckDB SQL, brute-force checks of the running
 maximum, and the laws of the sample and the approximate reports."""
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ REPORTS = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(REPORTS))
-def test_report_matches_reference_sql(spark, folder, name):
+def test_report_matches_duckdb_sql(spark, folder, name):
     d, o, c = _frames(spark, folder)
     build, sql = REPORTS[name]
     assert bag(build(o, c).collect()) == bag(duck.rows(sql, d))

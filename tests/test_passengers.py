@@ -16,13 +16,13 @@ from sparkelt.sources.guards import EmptyInputError
 
 SCHEMA = "PassengerId bigint, Name string, Sex string, Age float, Survived int"
 
-# The bundled five-row sample, plus invented odd rows.
+# Invented passengers with the ages and flags of a five-row sample.
 SAMPLE = [
-    (1, "Braund, Mr. Owen Harris", "male", 22.0, 0),
-    (2, 'Cumings, Mrs. John Bradley (Florence Briggs "Flo" Thayer)', "female", 38.0, 1),
-    (3, "Heikkinen, Miss. Laina", "female", 26.0, 1),
-    (4, "Futrelle, Mrs. Jacques Heath (Lily May Peel)", "female", None, 1),
-    (5, "Allen, Mr. William Henry", "male", 35.0, 0),
+    (1, "Arno, Mr. Tomas Leif", "male", 22.0, 0),
+    (2, 'Berg, Mrs. Ida (Maren "Mia" Holt)', "female", 38.0, 1),
+    (3, "Casta, Miss. Runa", "female", 26.0, 1),
+    (4, "Dovan, Mrs. Elis (Vera May Lind)", "female", None, 1),
+    (5, "Evers, Mr. Karl Otto", "male", 35.0, 0),
 ]
 
 
@@ -68,7 +68,7 @@ SQL = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, folder, name):
+def test_matches_duckdb_sql(spark, folder, name):
     d = data_dir(folder)
     build, sql = SQL[name]
     got = build(spark.read.parquet(f"{d}/passengers.parquet")).collect()
