@@ -120,3 +120,28 @@ def ingest_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
         models["int_orders_join_customers"], sort=False), "fact_orders_geography", f"{root}/marts")
     checks.enforce(checks.evaluate(spark.table(geo.name), checks.geography_checks()))
     return spark.table(geo.name).orderBy(*[F.col(k).asc_nulls_last() for k in marts.GEOGRAPHY_KEYS])
+
+
+def _landed_rows(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    rows = ingest.landed_table(
+        _landed(spark, data_dir), _routes(spark, data_dir), table, new_workspace(spark, "landed")
+    )
+    return rows if rows is not None else spark.createDataFrame([], schema)
+
+
+def payment_mix_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment types of the landed marketplace payments."""
+    payments = _landed_rows(
+        spark, data_dir, "SHOP_ORDER_PAYMENTS",
+        "ORDER_ID string, PAYMENT_TYPE string, PAYMENT_VALUE string, PAYMENT_INSTALLMENTS string",
+    )
+    return landing_reports.payment_mix_by_type(payments)
+
+
+def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review scores of the landed marketplace reviews."""
+    reviews = _landed_rows(
+        spark, data_dir, "SHOP_ORDER_REVIEWS",
+        "ORDER_ID string, REVIEW_SCORE string, REVIEW_COMMENT_MESSAGE string",
+    )
+    return landing_reports.review_score_distribution(reviews)

@@ -154,3 +154,29 @@ def load_ledger_audit(ledger: DataFrame, landed: DataFrame) -> DataFrame:
         F.col("__last").isNotNull().alias("IN_LANDING"),
         F.coalesce(F.col("__last") > F.col("FIRST_LOADED"), F.lit(False)).alias("CHANGED_AFTER_LOAD"),
     )
+
+
+def payment_mix_by_type(payments: DataFrame) -> DataFrame:
+    """Per payment type of the landed payments: payments, distinct orders,
+    total and mean value, mean instalments. Values that are not numbers
+    count as payments but not in the sums and means."""
+    value = F.col("PAYMENT_VALUE").try_cast("double")
+    installments = F.col("PAYMENT_INSTALLMENTS").try_cast("bigint")
+    return payments.groupBy("PAYMENT_TYPE").agg(
+        F.count(F.lit(1)).alias("PAYMENTS"),
+        F.countDistinct("ORDER_ID").alias("ORDERS"),
+        F.sum(value).alias("TOTAL_VALUE"),
+        F.avg(value).alias("MEAN_VALUE"),
+        F.avg(installments).alias("MEAN_INSTALLMENTS"),
+    )
+
+
+def review_score_distribution(reviews: DataFrame) -> DataFrame:
+    """Per review score of the landed reviews: reviews, distinct orders and
+    the share with a comment."""
+    commented = F.col("REVIEW_COMMENT_MESSAGE").isNotNull()
+    return reviews.groupBy(F.col("REVIEW_SCORE").alias("REVIEW_SCORE")).agg(
+        F.count(F.lit(1)).alias("REVIEWS"),
+        F.countDistinct("ORDER_ID").alias("ORDERS"),
+        (F.count_if(commented) / F.count(F.lit(1))).alias("COMMENT_SHARE"),
+    )

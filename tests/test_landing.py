@@ -279,3 +279,32 @@ def test_resume_after_stop_equals_one_run(spark, tmp_path):
         return bag(ingest.loaded_table_counts(spark, tables_at, tables).collect())
 
     assert run(str(tmp_path / "a"), True) == run(str(tmp_path / "b"), False)
+
+
+def _py_landed_frame(folder, stem):
+    frames = []
+    for p, (n, c) in sorted(py_candidates(folder).items()):
+        if n != stem + ".csv" or py_records(c.decode("latin-1")) == 0:
+            continue
+        df = pd.read_csv(io.StringIO(c.decode("latin-1")), dtype=str, keep_default_na=False)
+        df.columns = [col.upper().removeprefix("ï»¿".upper()).removeprefix("ï»¿") for col in df.columns]
+        frames.append(df.replace({"": None}))
+    return pd.concat(frames) if frames else None
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_payment_mix_and_review_scores(spark, name, tmp_path):
+    folder = data_dir(name)
+    landed, routes = _frames(spark, folder)
+    pay = _py_landed_frame(folder, "shop_order_payments_dataset")
+    rows = ingest.landed_table(landed, routes, "SHOP_ORDER_PAYMENTS", str(tmp_path / "p"))
+    got = {r.PAYMENT_TYPE: (r.PAYMENTS, r.ORDERS) for r in landing_reports.payment_mix_by_type(rows).collect()}
+    want = {}
+    for t, g in pay.groupby("PAYMENT_TYPE", dropna=False):
+        want[None if isinstance(t, float) else t] = (len(g), g["ORDER_ID"].dropna().nunique())
+    assert got == want
+    rev = _py_landed_frame(folder, "shop_order_reviews_dataset")
+    rows = ingest.landed_table(landed, routes, "SHOP_ORDER_REVIEWS", str(tmp_path / "r"))
+    got = {r.REVIEW_SCORE: r.REVIEWS for r in landing_reports.review_score_distribution(rows).collect()}
+    want = {None if isinstance(k, float) else k: len(g) for k, g in rev.groupby("REVIEW_SCORE", dropna=False)}
+    assert got == want
