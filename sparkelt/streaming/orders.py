@@ -158,12 +158,18 @@ def stream_hourly_windows(
         on_time = staged.where(~F.col("__late") & F.col("purchase_at").isNotNull()).select(
             F.window("purchase_at", "1 hour").start.alias("window_start"), "order_id"
         )
-        on_time.write.mode("overwrite").parquet(f"{open_at}/batch={batch_id}")
+        # Sorted by window, so Parquet row-group statistics let the emission
+        # of newly closed windows skip the rows of older windows.
+        on_time.sortWithinPartitions("window_start").write.mode("overwrite").parquet(
+            f"{open_at}/batch={batch_id}"
+        )
         batch_max = staged.agg(F.max("purchase_at").alias("m")).first().m
         newest = max([x for x in (prior, batch_max) if x is not None], default=None)
         _record_seen(spark, seen_at, batch_id, newest)
         if newest is not None:
-            _emit_closed(spark, open_at, out_at, F.lit(newest).cast("timestamp") - F.expr(f"INTERVAL {delay}"), hour)
+            lag = F.expr(f"INTERVAL {delay}")
+            previous = None if prior is None else F.lit(prior).cast("timestamp") - lag
+            _emit_closed(spark, open_at, out_at, F.lit(newest).cast("timestamp") - lag, hour, after=previous)
 
     q = (
         raw_stream.writeStream.option("checkpointLocation", checkpoint)
@@ -190,12 +196,21 @@ def _record_seen(spark: SparkSession, seen_at: str, batch_id: int, newest) -> No
     append_new(rows, seen_at, ["batch"])
 
 
-def _emit_closed(spark: SparkSession, open_at: str, out_at: str, watermark, hour) -> None:
-    """Aggregate and emit windows whose end the watermark has passed (all
-    windows when ``watermark`` is None); emitted windows are skipped later."""
-    rows = read_or_empty(spark, open_at, spark.createDataFrame([], WINDOW_ROWS_SCHEMA))
-    closed = rows if watermark is None else rows.where(F.col("window_start") + hour <= watermark)
-    windows = closed.groupBy("window_start").agg(
+def _emit_closed(spark: SparkSession, open_at: str, out_at: str, watermark, hour, *, after=None) -> None:
+    """Aggregate and emit windows whose end the ``watermark`` (a Column)
+    has passed, or all windows when it is None. Only windows ending after
+    ``after`` (the previous watermark) can be newly closed, so older days
+    are skipped by row-group statistics; windows already emitted are
+    skipped."""
+    like = spark.createDataFrame([], WINDOW_ROWS_SCHEMA + ", batch long")
+    rows = read_or_empty(spark, open_at, like)
+    end = F.col("window_start") + hour
+    # Column-versus-constant comparisons, so they reach the Parquet reader.
+    if watermark is not None:
+        rows = rows.where(F.col("window_start") <= watermark - hour)
+    if after is not None:
+        rows = rows.where(F.col("window_start") > after - hour)
+    windows = rows.groupBy("window_start").agg(
         F.count(F.lit(1)).alias("raw_rows"), F.countDistinct("order_id").alias("orders")
-    ).select("window_start", (F.col("window_start") + hour).alias("window_end"), "raw_rows", "orders")
+    ).select("window_start", end.alias("window_end"), "raw_rows", "orders")
     append_new(windows, out_at, ["window_start"])
