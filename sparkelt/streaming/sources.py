@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 def table_stream(
     spark: SparkSession, path: str, *, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet table at ``path`` (a folder, or one file of a folder).
+    """Stream the Parquet table at ``path`` (a folder, or one local file).
 
     Files are taken oldest first; ``max_files_per_trigger`` bounds each
     micro-batch.
@@ -19,7 +19,9 @@ def table_stream(
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    # The file source reads folders; a single local file is read as its
+    # folder filtered to that file name. Remote paths are taken as folders.
+    if "://" not in path and os.path.isfile(path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
