@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,42 +30,69 @@ END_ID = 0
 # Pieces that one task packs; a piece takes about 100 bytes there.
 PIECES_PER_TASK = 60_000
 MAX_ROUNDS = 5
-# Words whose ids a Python worker remembers.
+# Words whose ids a Python worker remembers; the first half is never forgotten.
 CACHE_WORDS = 300_000
+# Marks that the tokenizer parts from the letters before them.
+_MARKS = ".,;:!?%*&$#|)\"-"
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
-
-
-def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
-    """Ids of each text as little-endian 32-bit numbers.
+class WordIds:
+    """Ids of words as little-endian 32-bit numbers, remembered by word.
 
     No token of the vocabulary spans white space, so the ids of a text are
-    those of its words in order, and most words have been met before.
+    those of its words in order. A word of plain letters goes straight to the
+    merging model; any other one takes the tokenizer's whole way.
     """
-    tokenizer, known = _tokenizer(definition)
-    ids = lambda words: [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-    for text in texts:
-        words = text.split()
-        try:
-            yield b"".join(map(known.__getitem__, words))
-        except KeyError:
+
+    def __init__(self, definition: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
+        # The model reads bytes as characters: printable Latin-1 ones stand for
+        # themselves, the others for characters from U+0100 on.
+        printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = [b for b in range(256) if b not in printable]
+        self.as_text = {b: 256 + i for i, b in enumerate(others)}
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, word: str) -> bytes:
+        letters = word.rstrip(_MARKS)
+        if letters != word and letters[-1:].isalpha():
+            ids = self[letters] + self[word[len(letters) :]]
+        elif word.isalpha() and max(word) < "\u0100":
+            lower = word.lower()
+            if lower != word:
+                return self[lower]
+            plain = word.encode().decode("latin-1").translate(self.as_text)
+            ids = np.array([t.id for t in self.tokenizer.model.tokenize(plain)], "<u4").tobytes()
+        else:
+            ids = self._whole(word)
+        self.known[word] = ids
+        return ids
+
+    def __getitem__(self, word: str) -> bytes:
+        return self.known.get(word) or self._learn(word)
+
+    def encode(self, text: str) -> bytes:
+        # Python also splits at four control characters that the tokenizer keeps.
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return self._whole(text)
+        known, words = self.known, text.split()
+        found = list(map(known.get, words))
+        if None in found:
             if len(known) > CACHE_WORDS:
-                known.clear()
-            # Python also splits at four control characters that the tokenizer keeps.
-            if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-                yield ids([text])[0]
-                continue
-            new = list({w for w in words if w not in known})
-            known.update(zip(new, ids(new)))
-            yield b"".join(map(known.__getitem__, words))
+                for word in list(islice(known, CACHE_WORDS // 2, None)):
+                    del known[word]
+            found = [ids if ids is not None else self[word] for ids, word in zip(found, words)]
+        return b"".join(found)
+
+
+_word_ids = lru_cache(maxsize=2)(WordIds)
 
 
 def token_pieces(text: Column, definition: str, *, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
@@ -79,9 +107,10 @@ def token_pieces(text: Column, definition: str, *, capacity: int = CAPACITY, end
     @F.arrow_udf(ArrayType(piece))
     def pieces(texts: pa.Array) -> pa.Array:
         sizes, lengths, sums = [0], [], []
+        encode = _word_ids(definition).encode
         for i in range(0, len(texts), 64):
-            for ids in _encode([t or "" for t in texts.slice(i, 64).to_pylist()], definition):
-                ids += end
+            for text in texts.slice(i, 64).to_pylist():
+                ids = encode(text or "") + end
                 for at in range(0, len(ids), 4 * capacity):
                     part = ids[at : at + 4 * capacity]
                     lengths.append(len(part) // 4)
