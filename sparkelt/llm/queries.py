@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkelt.llm import jaccard_join as jaccard
-from sparkelt.llm import language, packing, quality, secrets
+from sparkelt.llm import byte_bpe, language, packing, quality, secrets
 from sparkelt.llm.scratch import prepare
 from sparkelt.sources.tables import read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_multi_50k.tiktoken"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,3 +46,16 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets found in every document."""
     return secrets.find_secrets(read_table(prepare(spark), data_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of byte-level BPE ids of every document, and digests of its ids
+    and of the text decoded from them."""
+    documents = read_table(prepare(spark), data_dir, "documents")
+    coded = byte_bpe.encoded_documents(documents, tokenizer_file(BYTE_TOKENIZER))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
