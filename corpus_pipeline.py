@@ -17,7 +17,7 @@ from sparkelt.llm.language import identify_language
 from sparkelt.llm.packing import pack_documents
 from sparkelt.llm.quality import THRESHOLD, fit_on_documents, quality_score
 from sparkelt.llm.queries import WORD_TOKENIZER, tokenizer_file
-from sparkelt.llm.scratch import Scratch, prepare
+from sparkelt.llm.scratch import Scratch, one_row_per_id, prepare
 from sparkelt.llm.secrets import REPLACEMENT, find_secrets, redact_secrets
 from sparkelt.sources.tables import read_table
 
@@ -51,12 +51,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     one row of each repeated id."""
     prepare(spark)
     kept = _without(docs, jaccard_join(docs).where("class_id != doc_id"))
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = Scratch(spark, "pipeline").save(repeated, "repeated")
-    if repeated.isEmpty():
-        return kept
-    single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(single)
+    return one_row_per_id(kept, "doc_id", Scratch(spark, "pipeline"))
 
 
 def secrets_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.llm import jaccard_join as jaccard
-from sparkelt.llm import byte_bpe, language, packing, quality, secrets
+from sparkelt.llm import byte_bpe, language, packing, quality, secrets, warc
 from sparkelt.llm.scratch import prepare
 from sparkelt.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page, written to WARC archives and read back."""
+    return warc.archive_round_trip(read_table(prepare(spark), data_dir, "pages"))

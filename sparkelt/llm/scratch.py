@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkelt.session import configure, new_workspace
 
@@ -50,3 +51,16 @@ class Scratch:
         context = self.spark.sparkContext
         target = context._jvm.org.apache.hadoop.fs.Path(path)
         target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def one_row_per_id(rows: DataFrame, id_column: str, scratch: Scratch) -> DataFrame:
+    """``rows`` with one row of each repeated id; rows with a null id all stay.
+
+    Only the rows of repeated ids are shuffled. Which ids repeat is found on
+    the id column alone and stored, so Spark knows how small that list is."""
+    counts = rows.where(F.col(id_column).isNotNull()).groupBy(id_column).count()
+    repeated = scratch.save(counts.where("count > 1").select(id_column), "repeated")
+    if repeated.isEmpty():
+        return rows
+    single = rows.join(repeated, id_column, "left_semi").dropDuplicates([id_column]).select(*rows.columns)
+    return rows.join(repeated, id_column, "left_anti").select(*rows.columns).union(single)
