@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.llm import jaccard_join as jaccard
-from sparkelt.llm import byte_bpe, language, packing, quality, secrets, warc
+from sparkelt.llm import byte_bpe, language, packing, personal_data, quality, secrets, warc
 from sparkelt.llm.scratch import prepare
 from sparkelt.sources.tables import read_table
 
@@ -64,3 +64,18 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page, written to WARC archives and read back."""
     return warc.archive_round_trip(read_table(prepare(spark), data_dir, "pages"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind the patterns
+    settle, a digest of those, and all spans as ``kind:start:end``."""
+    found = personal_data.personal_data(read_table(prepare(spark), data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    settled = F.filter("found", lambda s: s["by_pattern"])
+    count = lambda kind: F.size(F.filter(settled, lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed(settled), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
