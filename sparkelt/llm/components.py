@@ -8,6 +8,7 @@ number of steps grows with the logarithm of the longest chain.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +50,15 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         state = now
     tops = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(tops)
+
+
+def local_roots(linked: np.ndarray) -> np.ndarray:
+    """Smallest position that each position reaches over ``linked``."""
+    root = np.arange(len(linked))
+    while True:
+        near = np.where(linked, root, len(root)).min(1, initial=len(root))
+        after = np.minimum(root, near)
+        after = after[after]
+        if (after == root).all():
+            return root
+        root = after

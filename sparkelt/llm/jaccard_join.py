@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from sparkelt.llm.components import connected_components
+from sparkelt.llm.components import connected_components, local_roots
 from sparkelt.llm.hashing import U64, mix, row_slices, shingles, utf8, words
 from sparkelt.llm.scratch import Scratch
 
@@ -96,18 +96,6 @@ def _overlaps(grams: np.ndarray, row: np.ndarray, n: int) -> tuple[np.ndarray, n
     return sizes, common
 
 
-def _local_roots(linked: np.ndarray) -> np.ndarray:
-    """Smallest position that each position reaches over ``linked``."""
-    root = np.arange(len(linked))
-    while True:
-        near = np.where(linked, root, len(root)).min(1, initial=len(root))
-        after = np.minimum(root, near)
-        after = after[after]
-        if (after == root).all():
-            return root
-        root = after
-
-
 def _compare_tile(ngram: int, similarity: float):
     def compare(tile: pa.Table) -> pa.Table:
         order = np.argsort(tile["id"].to_numpy(), kind="stable")
@@ -123,7 +111,7 @@ def _compare_tile(ngram: int, similarity: float):
         np.fill_diagonal(linked, False)
         if one[0] != other[0]:  # pairs inside a block belong to its own tile
             linked &= block[:, None] != block[None, :]
-        return pa.table({"id": ids, "links": (linked @ copies).astype(np.int64), "root": ids[_local_roots(linked)]})
+        return pa.table({"id": ids, "links": (linked @ copies).astype(np.int64), "root": ids[local_roots(linked)]})
 
     return compare
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.llm import jaccard_join as jaccard
-from sparkelt.llm import byte_bpe, language, packing, personal_data, quality, secrets, warc
+from sparkelt.llm import byte_bpe, embedding_links, language, packing, personal_data, quality, search, secrets, warc
 from sparkelt.llm.scratch import prepare
 from sparkelt.sources.tables import read_table
 
@@ -79,3 +79,15 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(settled), 256).alias("base_sha256"),
         listed("found").alias("spans"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and component of every embedding."""
+    return embedding_links.embedding_links(read_table(prepare(spark), data_dir, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches of every document whose id is a multiple of
+    100, among all documents."""
+    documents = read_table(prepare(spark), data_dir, "documents")
+    return search.top_documents(documents, F.col("doc_id") % 100 == 0)
