@@ -217,7 +217,10 @@ class _Vocabulary:
         return self.bytes[np.arange(len(move)) + move]
 
 
-_vocabulary = lru_cache(maxsize=2)(_Vocabulary)
+@lru_cache(maxsize=2)
+def _vocabulary(ranks: bytes) -> _Vocabulary:
+    """One vocabulary per rank file and Python worker."""
+    return _Vocabulary(ranks)
 
 
 def encode_bytes(text: Column, ranks: bytes) -> Column:

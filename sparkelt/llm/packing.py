@@ -92,7 +92,10 @@ class WordIds:
         return b"".join(found)
 
 
-_word_ids = lru_cache(maxsize=2)(WordIds)
+@lru_cache(maxsize=2)
+def _word_ids(definition: str) -> WordIds:
+    """One table of known words per tokenizer and Python worker."""
+    return WordIds(definition)
 
 
 def token_pieces(text: Column, definition: str, *, capacity: int = CAPACITY, end_id: int = END_ID) -> Column:
