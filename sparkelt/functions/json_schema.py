@@ -94,6 +94,10 @@ def _facts_sql(x: str) -> str:
     )
 
 
+def _digits_sql(s: str) -> str:
+    return f"regexp_extract({s}, {_lit(r'^\s*([+-]?\d+)')}, 1)"
+
+
 def _leaf_ok_sql(f: str, kind: str) -> str:
     t, s, d = f"{f}.t", f"{f}.s", f"{f}.d"
     if kind == TEXT:
@@ -102,8 +106,9 @@ def _leaf_ok_sql(f: str, kind: str) -> str:
         ok = f"({_numeric(t)} OR ({t} = 'STRING' AND {s} RLIKE {_lit(_NUMBER_TEXT)}))"
     elif kind == INTEGER:
         ok = (
-            f"({t} IN {_INTEGRAL_SQL} OR ({_numeric(t)} AND {d} = floor({d})) "
-            f"OR ({t} = 'STRING' AND {s} RLIKE {_lit(_INTEGER_TEXT)}))"
+            # A whole number beyond 64 bits has no value, so it is not valid.
+            f"((({t} IN {_INTEGRAL_SQL} OR ({_numeric(t)} AND {d} = floor({d}))) AND {f}.l IS NOT NULL) "
+            f"OR ({t} = 'STRING' AND {s} RLIKE {_lit(_INTEGER_TEXT)} AND try_cast({_digits_sql(s)} AS BIGINT) IS NOT NULL))"
         )
     else:
         raise ValueError(f"unknown leaf kind {kind!r}")
@@ -116,8 +121,7 @@ def _leaf_value_sql(f: str, kind: str) -> str:
         return s
     if kind == NUMBER:
         return f"CASE WHEN {t} = 'STRING' THEN try_cast(trim({s}) AS DOUBLE) ELSE {f}.d END"
-    digits = f"regexp_extract({s}, {_lit(r'^\s*([+-]?\d+)')}, 1)"
-    return f"CASE WHEN {t} = 'STRING' THEN try_cast({digits} AS BIGINT) ELSE {f}.l END"
+    return f"CASE WHEN {t} = 'STRING' THEN try_cast({_digits_sql(s)} AS BIGINT) ELSE {f}.l END"
 
 
 def _is_object_sql(x: str) -> str:

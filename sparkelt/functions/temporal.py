@@ -14,9 +14,10 @@ ISO_8601_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
 def parse_timestamp_ntz(c: Column | str) -> Column:
     """Zone-less timestamp from 'YYYY-MM-DD HH:MM:SS' or the 'T' form.
 
-    Null stays null; malformed text fails the query (ANSI casts).
+    Null stays null; any other text, a bare date or a zone offset included,
+    fails the query (in ANSI mode).
     """
-    return F.to_timestamp_ntz(_col(c))
+    return F.to_timestamp_ntz(F.translate(_col(c), "T", " "), F.lit("yyyy-MM-dd HH:mm:ss"))
 
 
 def convert_wall_time(

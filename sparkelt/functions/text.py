@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -10,10 +11,6 @@ from pyspark.sql import functions as F
 
 from sparkelt.functions import _col
 
-# Code points whose canonical decomposition is checked: Latin-1 Supplement
-# through Greek Extended, which covers accented Latin, Greek and Cyrillic.
-_FIRST, _LAST = 0x00C0, 0x1FFF
-
 
 @lru_cache(maxsize=1)
 def _base_letters() -> tuple[str, str]:
@@ -23,7 +20,7 @@ def _base_letters() -> tuple[str, str]:
     character followed only by combining marks.
     """
     src, dst = [], []
-    for cp in range(_FIRST, _LAST + 1):
+    for cp in range(0xC0, sys.maxunicode + 1):
         ch = chr(cp)
         parts = unicodedata.normalize("NFD", ch)
         base = "".join(p for p in parts if not unicodedata.combining(p))
@@ -42,9 +39,9 @@ def strip_accents(c: Column | str) -> Column:
 
 def trim_space(c: Column | str) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
 def folded_key(c: Column | str) -> Column:
     """Accents removed, lower-cased, trimmed, inner white-space runs as one space."""
-    return F.regexp_replace(trim_space(F.lower(strip_accents(c))), r"\s+", " ")
+    return F.regexp_replace(trim_space(F.lower(strip_accents(c))), r"(?U)\s+", " ")

@@ -46,9 +46,9 @@ def clean_passenger_file(spark: SparkSession, source: DataFrame, out_dir: str) -
     """Guard, clean and write the passenger list; return the CSV read back."""
     kept = source.select(*[source[c].cast(t).alias(c) for c, t in p.KEPT_COLUMNS.items()])
     require_rows(kept, "passenger list")
-    write_csv(p.clean_passengers(kept), out_dir)
+    write_csv(p.clean_passengers(kept), out_dir, keep_empty=True)
     cleaned_types = {"Name": "string", "Sex": "string", "Age": "float", "Survived": "string"}
-    return read_csv_typed(spark, out_dir, cleaned_types)
+    return read_csv_typed(spark, out_dir, cleaned_types, keep_empty=True)
 
 
 def passenger_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,5 +61,5 @@ def passengers_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the passenger list as CSV and read it back with declared types."""
     source = _passengers(spark, data_dir)
     out = new_workspace(spark, "passengers") + "/passengers_csv"
-    write_csv(source.select(*p.PASSENGER_TYPES), out)
-    return read_csv_typed(spark, out, p.PASSENGER_TYPES)
+    write_csv(source.select(*p.PASSENGER_TYPES), out, keep_empty=True)
+    return read_csv_typed(spark, out, p.PASSENGER_TYPES, keep_empty=True)

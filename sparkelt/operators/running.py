@@ -14,7 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkelt.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from sparkelt.operators.skew import skew_join
 
 
 def _bounds(per_key: DataFrame, order_num: str, buckets: int) -> list[float]:
@@ -24,7 +24,8 @@ def _bounds(per_key: DataFrame, order_num: str, buckets: int) -> list[float]:
         F.percentile_approx(order_num, probs, 10_000).alias("q")
     ).first()
     qs = sorted(set(float(x) for x in (row.q or [])))
-    return [float("-inf")] + qs + [float("inf")]
+    # An empty table has no quantile; any single bound then makes two buckets.
+    return [float("-inf")] + (qs or [0.0]) + [float("inf")]
 
 
 def max_before(
@@ -34,8 +35,6 @@ def max_before(
     out_col: str,
     *,
     buckets: int = 64,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    spread_by: list[str] | None = None,
 ) -> DataFrame:
     """Add ``out_col``: max of ``value_col`` over rows with smaller ``order_col``.
 
@@ -74,11 +73,9 @@ def max_before(
         F.col(order_col),
         F.greatest(F.col("__local"), F.col("__carry")).alias(out_col),
     )
-    return salted_join(
+    return skew_join(
         df,
         marks,
         [order_col],
-        spread_by or df.columns,
         how="left",
-        hot_rows=hot_rows,
     )

@@ -1,93 +1,21 @@
-"""Equi-joins that stay balanced when one key holds a large share of rows.
-
-A plain shuffle join sends every row of a key to one task, so a key holding a
-third of the rows makes one task do a third of the work. Here the heaviest
-keys of the large side are found with a map-side-combined count, their rows
-are spread over several salt values, and the matching rows of the other side
-are copied once per salt. All other keys join as usual, so the result is
-exactly that of the plain join. When no key is hot the plain join is used.
-"""
+"""Equi-joins that stay balanced when one key holds a large share of rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Keys with at least this many rows on the large side are split.
-DEFAULT_HOT_ROWS = 200_000
-# Upper bound on the number of keys treated as hot; it bounds the broadcast
-# list. Keys beyond it join through the ordinary shuffle (and adaptive
-# execution's skew handling), so no row is lost either way.
-DEFAULT_MAX_HOT_KEYS = 1_000
-# Upper bound on the copies of the small side's rows for one hot key.
-DEFAULT_MAX_SALTS = 256
-
-_SALT = "__salt"
-_SALTS = "__salts"
-
-
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_salts: int = DEFAULT_MAX_SALTS,
-) -> DataFrame:
-    """The heaviest keys of ``df`` with at least ``hot_rows`` rows each.
-
-    Returns at most ``max_hot_keys`` rows: the keys and the number of salt
-    values to spread each over. The count is partially aggregated before
-    its shuffle, so a hot key costs one row per map task.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    top = (
-        counts.where(F.col("__rows") >= hot_rows)
-        .orderBy(F.col("__rows").desc())
-        .limit(max_hot_keys)
-    )
-    salts = F.least(F.ceil(F.col("__rows") / F.lit(hot_rows)), F.lit(max_salts))
-    return top.select(*keys, salts.cast("int").alias(_SALTS))
 
 
-def salted_join(
-    large: DataFrame,
-    small: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    *,
-    how: str = "inner",
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    max_salts: int = DEFAULT_MAX_SALTS,
-) -> DataFrame:
-    """Join ``large`` to ``small`` on ``keys``, splitting hot keys of ``large``.
+def skew_join(large: DataFrame, small: DataFrame, keys: Sequence[str], *, how: str = "inner") -> DataFrame:
+    """Join ``large`` to ``small`` on ``keys``; ``how`` is ``inner`` or ``left``.
 
-    ``spread_by`` names columns of ``large`` whose hash picks a row's salt; a
-    deterministic hash keeps the result identical when tasks are re-run.
-    ``how`` is ``inner`` or ``left`` (rows of ``large`` without a partner
-    are kept with nulls).
+    Adaptive execution cuts an oversized partition of ``large`` into as many
+    parts as its size asks for and reads the matching partition of ``small``
+    for each. It can do so only where both sides come straight from a shuffle
+    made for the join. If ``small`` ends in an aggregation on the same keys, its
+    shuffle would be reused, so the hint sets a balancing one in between.
     """
     if how not in ("inner", "left"):
-        raise ValueError("salted_join supports inner and left joins")
-    keys = list(keys)
-    # One small job finds the hot keys; its result is bounded by
-    # max_hot_keys rows, so it is safe to bring back and broadcast.
-    found = hot_keys(
-        large, keys, hot_rows=hot_rows, max_hot_keys=max_hot_keys, max_salts=max_salts
-    )
-    listed = found.collect()
-    if not listed:
-        return large.join(small, keys, how)
-    spark = large.sparkSession
-    hot = F.broadcast(spark.createDataFrame(listed, found.schema))
-    salt_of_row = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.col(_SALTS))
-    big = large.join(hot, keys, "left").withColumn(
-        _SALT, F.coalesce(salt_of_row, F.lit(0)).cast("int")
-    )
-    copies = F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)
-    other = small.join(hot, keys, "left").withColumn(_SALT, F.explode(copies))
-    joined = big.drop(_SALTS).join(other.drop(_SALTS), keys + [_SALT], how)
-    return joined.drop(_SALT)
+        raise ValueError("skew_join supports inner and left joins")
+    return large.join(small.hint("rebalance"), list(keys), how)

@@ -55,7 +55,8 @@ def input_guard(landed: DataFrame, stems: list[str]) -> DataFrame:
     a header only). ``stems`` is the short fixed list of routed stems.
     """
     cands = landing.candidates(landed)
-    drops = cands.select("DROP").distinct()
+    # From the landed paths, so that a drop with nothing but an empty archive counts.
+    drops = landed.select(landing.drop_of("path").alias("DROP")).distinct()
     grid = drops.select("DROP", F.explode(F.array(*[F.lit(s) for s in stems])).alias("FILE_STEM"))
     expected = cands.where(F.col("FILE_NAME").isin(*[s + ".csv" for s in stems])).select(
         "DROP", F.expr("substring(FILE_NAME, 1, length(FILE_NAME) - 4)").alias("FILE_STEM"), "PATH", "CONTENT"

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkelt.functions.temporal import LOCAL_ZONE, local_wall_time
-from sparkelt.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from sparkelt.operators.skew import skew_join
 
 # Order statuses the marts keep, compared exactly (case and spaces matter).
 KEPT_STATUSES = ("shipped", "approved", "delivered")
@@ -78,14 +78,12 @@ def int_orders_clean(stg: DataFrame) -> DataFrame:
 def int_orders_join_customers(
     stg_orders_df: DataFrame,
     stg_customers_df: DataFrame,
-    *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Kept orders paired with every customer row of the same account.
 
     Unmatched orders drop out and repeated customer rows multiply orders.
-    A buyer account holding a large share of all orders is salted across
-    tasks (see :func:`sparkelt.operators.skew.salted_join`).
+    A buyer account holding a large share of all orders is spread over
+    tasks (see :func:`sparkelt.operators.skew.skew_join`).
     """
     orders = stg_orders_df.where(kept_status()).select(
         "order_id",
@@ -96,8 +94,8 @@ def int_orders_join_customers(
     customers = stg_customers_df.select(
         "customer_id", "customer_unique_id", "customer_city", "customer_state"
     )
-    joined = salted_join(
-        orders, customers, ["customer_id"], ["order_id"], hot_rows=hot_rows
+    joined = skew_join(
+        orders, customers, ["customer_id"]
     )
     return joined.select(
         "order_id",
@@ -164,14 +162,12 @@ def build_marts(
     raw_orders: DataFrame,
     raw_customers: DataFrame,
     source_zone: str = "UTC",
-    *,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> dict[str, DataFrame]:
     """All six models as DataFrames, keyed by model name."""
     so = stg_orders(raw_orders, source_zone)
     sc = stg_customers(raw_customers)
     clean = int_orders_clean(so)
-    joined = int_orders_join_customers(so, sc, hot_rows=hot_rows)
+    joined = int_orders_join_customers(so, sc)
     return {
         "stg_orders": so,
         "stg_customers": sc,

@@ -15,7 +15,7 @@ from sparkelt.functions.temporal import month_start, utc_instant
 from sparkelt.functions.text import folded_key, trim_space
 from sparkelt.operators.latest import pick_per_key
 from sparkelt.operators.running import max_before
-from sparkelt.operators.skew import DEFAULT_HOT_ROWS, salted_join
+from sparkelt.operators.skew import skew_join
 from sparkelt.plans import marts
 
 RAW_ORDER_COLUMNS = (
@@ -44,13 +44,13 @@ def _sorted_set(c: str):
 # -- profiles ----------------------------------------------------------------
 
 
-def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def orphan_orders(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Distinct (order_id, customer_id) whose account has no customer row."""
     pairs = raw_orders.groupBy("order_id", "customer_id").agg(
         F.count(F.lit(1)).alias("raw_rows")
     )
     known = raw_customers.select("customer_id").distinct().withColumn("__known", F.lit(True))
-    matched = salted_join(pairs, known, ["customer_id"], ["order_id"], how="left", hot_rows=hot_rows)
+    matched = skew_join(pairs, known, ["customer_id"], how="left")
     return matched.where(F.col("__known").isNull()).select("order_id", "customer_id", "raw_rows")
 
 
@@ -227,10 +227,10 @@ def hourly_purchase_windows(raw_orders: DataFrame, delay: str = WATERMARK_DELAY)
 # -- customer activity ---------------------------------------------------------
 
 
-def kept_pairs(raw_orders: DataFrame, raw_customers: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def kept_pairs(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Kept orders paired with customer rows, as in int_orders_join_customers."""
     return marts.int_orders_join_customers(
-        marts.stg_orders(raw_orders), marts.stg_customers(raw_customers), hot_rows=hot_rows
+        marts.stg_orders(raw_orders), marts.stg_customers(raw_customers)
     )
 
 
@@ -280,7 +280,7 @@ def top_customers_by_orders(pairs: DataFrame, n: int = 100) -> DataFrame:
 # -- delivery ------------------------------------------------------------------
 
 
-def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame, *, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
     """Current delivered orders with their customer states and lead times.
 
     One row per distinct (order_id, customer_state); ``lead_days`` is
@@ -304,7 +304,7 @@ def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame, *, hot_rows
         F.coalesce(delivered > estimate, F.lit(False)).alias("late"),
     )
     states = raw_customers.select("customer_id", "customer_state").distinct()
-    return salted_join(timed, states, ["customer_id"], ["order_id"], hot_rows=hot_rows)
+    return skew_join(timed, states, ["customer_id"])
 
 
 def delivery_performance_by_state(pairs: DataFrame) -> DataFrame:

@@ -14,10 +14,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs rely on: UTC rendering of instants and adaptive execution
-# (coalescing small shuffles, splitting skewed join partitions).
+# Settings the jobs rely on: UTC rendering of instants, ANSI mode (malformed
+# values fail instead of turning null) and adaptive execution (coalescing small
+# shuffles, splitting skewed join partitions).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Quotes are doubled, spaces kept, null written as an empty field, NaN as
 # the token NaN. No index column is ever written.
@@ -17,9 +18,23 @@ WRITE_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str, *, max_records_per_file: int | None = None) -> None:
-    """Replace the CSV folder at ``path`` with the rows of ``df``."""
-    writer = df.write.mode("overwrite").options(**WRITE_OPTIONS)
+# Stands for null where empty text must stay apart from it. Text that looks like
+# the token gets one more backslash in front.
+NULL_TOKEN = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, *, max_records_per_file: int | None = None, keep_empty: bool = False) -> None:
+    """Replace the CSV folder at ``path`` with the rows of ``df``.
+
+    With ``keep_empty``, null is written as ``NULL_TOKEN`` and not as an empty
+    field, so that ``read_csv_typed`` can give back empty text.
+    """
+    options = dict(WRITE_OPTIONS)
+    if keep_empty:
+        options["nullValue"] = NULL_TOKEN
+        texts = [c for c, t in df.dtypes if t == "string"]
+        df = df.withColumns({c: F.regexp_replace(df[c], r"^(\\+N)$", r"\\$1") for c in texts})
+    writer = df.write.mode("overwrite").options(**options)
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.csv(path)

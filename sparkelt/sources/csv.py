@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkelt.sinks.csv import NULL_TOKEN
 from sparkelt.sources.guards import open_input, require_rows
 
 # Options that keep text intact: doubled quotes, embedded line breaks,
@@ -36,16 +37,23 @@ def read_csv_typed(
     encoding: str = "UTF-8",
     options: Mapping[str, str] | None = None,
     require_data: bool = True,
+    keep_empty: bool = False,
 ) -> DataFrame:
     """Read a headed CSV folder keeping ``columns`` (name → Spark type).
 
     Columns bind by header name; a declared column missing from the header
     fails. Raises FileNotFoundError for a missing path and, when
     ``require_data`` is set, EmptyInputError for a file with no rows.
+    ``keep_empty`` reads what ``write_csv`` wrote with the same argument.
     """
     opts = {**READ_OPTIONS, "encoding": encoding, **(options or {})}
+    if keep_empty:
+        opts["nullValue"] = NULL_TOKEN
     raw = open_input(lambda: spark.read.options(**opts).csv(path), path)
     typed = raw.select(*[F.col(f"`{name}`").cast(t).alias(name) for name, t in columns.items()])
+    if keep_empty:
+        texts = [name for name, t in columns.items() if t == "string"]
+        typed = typed.withColumns({c: F.regexp_replace(typed[c], r"^\\(\\+N)$", "$1") for c in texts})
     if require_data:
         require_rows(typed, path)
     return typed

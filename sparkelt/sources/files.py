@@ -73,6 +73,8 @@ def _records(text: str) -> Iterator[list]:
     """CSV records of ``text``: commas, double quotes doubled inside quoted
     fields, line breaks inside quotes, LF or CRLF line ends. Blank lines are
     skipped; an empty field becomes None."""
+    # Python refuses fields over 131,072 characters unless told otherwise.
+    csv.field_size_limit(2**31 - 1)
     reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
     for rec in reader:
         if not rec:

@@ -64,7 +64,12 @@ def candidates(landed: DataFrame, *, first: bool = False) -> DataFrame:
         "PATH", F.col("MEMBER_NAME").alias("FILE_NAME"), "LENGTH", "CONTENT"
     )
     both = plain.unionByName(members)
-    return both.withColumn("DROP", F.array_join(F.slice(F.split("PATH", "/"), 1, 2), "/"))
+    return both.withColumn("DROP", drop_of("PATH"))
+
+
+def drop_of(path: str) -> Column:
+    """The drop that a path belongs to: its first two segments."""
+    return F.array_join(F.slice(F.split(path, "/"), 1, 2), "/")
 
 
 def route(cands: DataFrame, routes: DataFrame) -> DataFrame:

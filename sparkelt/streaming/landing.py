@@ -24,12 +24,16 @@ PROCESSED_SCHEMA = "PATH string, TABLE_NAME string, STATUS string, ROWS bigint"
 def stream_landing(landed_stream: DataFrame, routes: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Drain the landing stream into routed tables; return processed paths."""
     spark = landed_stream.sparkSession
-    processed_at = f"{root}/processed"
+    processed_at, landed_at = f"{root}/processed", f"{root}/landed_paths"
     routes = routes.select("file_stem", "table_name")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         done = read_or_empty(spark, processed_at, spark.createDataFrame([], PROCESSED_SCHEMA))
-        firsts = landing.candidates(batch, first=True)
+        # Paths of earlier batches are left out before archives are unpacked, so
+        # an archive that lands again brings no new members.
+        landed_before = read_or_empty(spark, landed_at, spark.createDataFrame([], "path string, batch long"))
+        landed_before = landed_before.where(F.col("batch") < batch_id).select("path")
+        firsts = landing.candidates(batch.join(landed_before, "path", "left_anti"), first=True)
         routed = landing.route(firsts, routes).where(F.col("TABLE_NAME").isNotNull())
         fresh = routed.join(done.select("PATH"), "PATH", "left_anti")
         records = ingest.stage_records(fresh, f"{root}/_records/{batch_id}-{uuid.uuid4().hex}")
@@ -44,6 +48,8 @@ def stream_landing(landed_stream: DataFrame, routes: DataFrame, root: str, check
                 .parquet(f"{root}/tables/{table}")
             )
         append_new(statuses, processed_at, ["PATH"])
+        paths = batch.select("path", F.lit(batch_id).cast("long").alias("batch")).distinct()
+        append_new(paths, landed_at, ["path"])
 
     q = (
         landed_stream.writeStream.option("checkpointLocation", checkpoint)

@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +25,6 @@ from sparkelt.operators.upsert import replace_by_key
 from sparkelt.plans import marts
 from sparkelt.plans.orders import RAW_ORDER_COLUMNS, WATERMARK_DELAY, first_order_arrival
 from sparkelt.sinks.history import append_new, read_or_empty
-from sparkelt.sinks.tables import write_version
 
 FACT_KEYS = ["order_purchase_year", "order_status"]
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -149,8 +147,8 @@ def stream_hourly_windows(
         marked = marked.withColumn("watermark", carried - F.expr(f"INTERVAL {delay}"))
         late = F.coalesce(F.col("purchase_at") < F.col("watermark"), F.lit(False))
         staged_at = f"{root}/batches/{batch_id}"
-        if not _exists(spark, staged_at):
-            write_version(marked.withColumn("__late", late), staged_at)
+        # A batch that was stopped half-way leaves a folder of its own to replace.
+        marked.withColumn("__late", late).write.mode("overwrite").parquet(staged_at)
         staged = spark.read.parquet(staged_at)
         staged.where("__late").select(
             "order_id", "order_purchase_timestamp", "ingested_at", "watermark"
@@ -178,17 +176,12 @@ def stream_hourly_windows(
         .start()
     )
     q.awaitTermination()
-    # End of input: every window still open is complete.
-    _emit_closed(spark, open_at, out_at, None, hour)
-    return read_or_empty(spark, out_at, spark.createDataFrame([], WINDOW_SCHEMA))
-
-
-def _exists(spark: SparkSession, location: str) -> bool:
-    try:
-        spark.read.parquet(location).schema
-        return True
-    except AnalysisException:
-        return False
+    # Windows still open are part of the result but not stored: rows that arrive
+    # in a later run may still belong to them.
+    stored = read_or_empty(spark, out_at, spark.createDataFrame([], WINDOW_SCHEMA))
+    rows = read_or_empty(spark, open_at, spark.createDataFrame([], WINDOW_ROWS_SCHEMA + ", batch long"))
+    pending = rows.join(stored.select("window_start"), "window_start", "left_anti")
+    return stored.unionByName(_count_windows(pending, hour))
 
 
 def _record_seen(spark: SparkSession, seen_at: str, batch_id: int, newest) -> None:
@@ -196,21 +189,23 @@ def _record_seen(spark: SparkSession, seen_at: str, batch_id: int, newest) -> No
     append_new(rows, seen_at, ["batch"])
 
 
+def _count_windows(rows: DataFrame, hour) -> DataFrame:
+    """Rows and distinct orders per window."""
+    return rows.groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("raw_rows"), F.countDistinct("order_id").alias("orders")
+    ).select("window_start", (F.col("window_start") + hour).alias("window_end"), "raw_rows", "orders")
+
+
 def _emit_closed(spark: SparkSession, open_at: str, out_at: str, watermark, hour, *, after=None) -> None:
     """Aggregate and emit windows whose end the ``watermark`` (a Column)
-    has passed, or all windows when it is None. Only windows ending after
+    has passed. Only windows ending after
     ``after`` (the previous watermark) can be newly closed, so older days
     are skipped by row-group statistics; windows already emitted are
     skipped."""
     like = spark.createDataFrame([], WINDOW_ROWS_SCHEMA + ", batch long")
     rows = read_or_empty(spark, open_at, like)
-    end = F.col("window_start") + hour
     # Column-versus-constant comparisons, so they reach the Parquet reader.
-    if watermark is not None:
-        rows = rows.where(F.col("window_start") <= watermark - hour)
+    rows = rows.where(F.col("window_start") <= watermark - hour)
     if after is not None:
         rows = rows.where(F.col("window_start") > after - hour)
-    windows = rows.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("raw_rows"), F.countDistinct("order_id").alias("orders")
-    ).select("window_start", end.alias("window_end"), "raw_rows", "orders")
-    append_new(windows, out_at, ["window_start"])
+    append_new(_count_windows(rows, hour), out_at, ["window_start"])

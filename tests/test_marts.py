@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import duck
 from conftest import bag
 from sparkelt.operators import checks
+from sparkelt.operators.skew import skew_join
 from sparkelt.plans import marts, marts_sql
 from sparkelt.sinks.tables import publish_table
 
@@ -115,13 +116,28 @@ def test_models_match_duckdb_sql(spark, folder, name):
         assert [tuple(r)[:4] for r in got] == [tuple(r)[:4] for r in want]
 
 
-def test_salted_join_equals_plain_join(spark, sf001):
-    orders = spark.read.parquet(f"{sf001}/raw_orders.parquet")
-    customers = spark.read.parquet(f"{sf001}/raw_customers.parquet")
-    so, sc = marts.stg_orders(orders), marts.stg_customers(customers)
-    salted = marts.int_orders_join_customers(so, sc, hot_rows=50)
-    plain = marts.int_orders_join_customers(so, sc, hot_rows=10**12)
-    assert bag(salted.collect()) == bag(plain.collect())
+def test_hot_join_key_is_split(spark):
+    """One key holds nearly all rows; its partition is read in several parts."""
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 60_000, 1, 6).selectExpr("if(id % 10 = 0, id, 7) AS k", "uuid() AS v")
+        small = spark.range(60_000).selectExpr("id AS k").groupBy("k").count()
+        joined = skew_join(rows, small, ["k"])
+        assert joined.count() == 60_000
+        joined.collect()
+        assert "isSkew=true" in joined._jdf.queryExecution().executedPlan().toString().replace("(skew=true)", "isSkew=true")
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
 def test_status_filter_reaches_the_scan(spark, sf001):

@@ -21,7 +21,7 @@ def _frames(spark, folder):
 
 
 REPORTS = {
-    "orphan_orders": (lambda o, c: orders.orphan_orders(o, c, hot_rows=20), orders_sql.ORPHAN_ORDERS_SQL),
+    "orphan_orders": (lambda o, c: orders.orphan_orders(o, c), orders_sql.ORPHAN_ORDERS_SQL),
     "duplicate_order_rows": (lambda o, c: orders.duplicate_order_rows(o), orders_sql.DUPLICATE_ORDER_ROWS_SQL),
     "customer_id_conflicts": (lambda o, c: orders.customer_id_conflicts(c), orders_sql.CUSTOMER_ID_CONFLICTS_SQL),
     "order_status_spellings": (lambda o, c: orders.order_status_spellings(o), orders_sql.ORDER_STATUS_SPELLINGS_SQL),
@@ -35,7 +35,7 @@ REPORTS = {
     "repeat_customers_by_state": (lambda o, c: orders.repeat_customers_by_state(orders.kept_pairs(o, c)), orders_sql.REPEAT_CUSTOMERS_BY_STATE_SQL),
     "top_customers_by_orders": (lambda o, c: orders.top_customers_by_orders(orders.kept_pairs(o, c)), orders_sql.TOP_CUSTOMERS_BY_ORDERS_SQL),
     "delivery_performance_by_state": (
-        lambda o, c: orders.delivery_performance_by_state(orders.delivered_pairs(o, c, hot_rows=20)),
+        lambda o, c: orders.delivery_performance_by_state(orders.delivered_pairs(o, c)),
         orders_sql.DELIVERY_PERFORMANCE_BY_STATE_SQL,
     ),
 }
@@ -53,7 +53,7 @@ def test_max_before_matches_brute_force(spark):
     # Made-up rows with ties in the order column and null values.
     rows = [(i // 3, None if i % 5 == 0 else (i * 37) % 101) for i in range(300)]
     df = spark.createDataFrame(rows, "t long, v long")
-    got = max_before(df, "t", "v", "m", buckets=7, hot_rows=10).collect()
+    got = max_before(df, "t", "v", "m", buckets=7).collect()
     best = defaultdict(lambda: None)
     for t, v in rows:
         prior = [x for tt, x in rows if tt < t and x is not None]

@@ -16,21 +16,23 @@ from sparkelt.sources.guards import EmptyInputError
 
 SCHEMA = "PassengerId bigint, Name string, Sex string, Age float, Survived int"
 
-# Invented passengers with the ages and flags of a five-row sample.
+# Invented passengers, made up for the tests.
 SAMPLE = [
-    (1, "Arno, Mr. Tomas Leif", "male", 22.0, 0),
-    (2, 'Berg, Mrs. Ida (Maren "Mia" Holt)', "female", 38.0, 1),
-    (3, "Casta, Miss. Runa", "female", 26.0, 1),
-    (4, "Dovan, Mrs. Elis (Vera May Lind)", "female", None, 1),
-    (5, "Evers, Mr. Karl Otto", "male", 35.0, 0),
+    (11, "Arno, Dr. Tomas Leif", "male", 51.0, 1),
+    (12, 'Berg, Mrs. Ida (Maren "Mia" Holt)', "female", None, 0),
+    (13, "Casta, Master. Runo", "male", 4.5, 1),
+    (14, "Dovan, Miss. Elis", "female", 19.5, 1),
+    (15, "Evers, Mr. Karl Otto", "male", None, 0),
+    (16, "Falk, Miss. Una", "female", 33.0, 0),
 ]
 
 
 def test_sample_cleaning(spark):
     df = spark.createDataFrame(SAMPLE, SCHEMA)
     rows = p.clean_passengers(df).collect()
-    assert [r.Age for r in rows] == [22.0, 38.0, 26.0, 30.25, 35.0]
-    assert [r.Survived for r in rows] == ["No", "Yes", "Yes", "Yes", "No"]
+    # The four known ages add up to 108.
+    assert [r.Age for r in rows] == [51.0, 27.0, 4.5, 19.5, 27.0, 33.0]
+    assert [r.Survived for r in rows] == ["Yes", "No", "Yes", "Yes", "No", "No"]
     assert p.clean_passengers(df).schema["Age"].dataType.simpleString() == "float"
 
 

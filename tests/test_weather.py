@@ -287,3 +287,15 @@ def test_history_and_daily_summary_match_python(spark, odd):
         days.setdefault(key, []).append(temp)
     want = [(c, d, len(t), min(t), max(t), sum(t) / len(t)) for (c, d), t in days.items()]
     assert bag(w.daily_city_summary(history).collect()) == bag(want)
+
+
+def test_integer_text_beyond_64_bits_is_rejected(spark):
+    def body(humidity):
+        b = json.loads(json.dumps(SAMPLE))
+        b["main"]["humidity"] = humidity
+        return json.dumps(b)
+
+    rows = [(i, "A,BR", None, 200, body(v)) for i, v in enumerate(["70", "9" * 20, 70])]
+    df = spark.createDataFrame(rows, "request_id long, city_query string, requested_at timestamp, http_status int, body string")
+    ok = {r.request_id: r for r in w.checked(df).collect()}
+    assert [bool(ok[i].check.valid) for i in range(3)] == [True, False, True]
