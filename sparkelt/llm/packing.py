@@ -62,7 +62,8 @@ class WordIds:
 
     def _learn(self, word: str) -> bytes:
         letters = word.rstrip(_MARKS)
-        if letters != word and letters[-1:].isalpha():
+        # Lower-casing U+0130 ends in a combining dot, which joins the marks after it.
+        if letters != word and letters[-1:].isalpha() and letters[-1] != "\u0130":
             ids = self[letters] + self[word[len(letters) :]]
         elif word.isalpha() and max(word) < "\u0100":
             lower = word.lower()

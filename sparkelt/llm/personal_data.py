@@ -28,7 +28,7 @@ STRIDE = WINDOW // 2
 HIDDEN = 16
 # Windows to learn from, at most about this many.
 TRAIN_WINDOWS = 2_000
-EPOCHS, BATCH, RATE = 4, 64, 0.02
+STEPS, BATCH, RATE = 125, 64, 0.02
 
 Span = tuple[str, int, int]
 
@@ -206,17 +206,14 @@ def train_tagger(windows: np.ndarray, tags: np.ndarray, *, seed: int = 3) -> Tag
     model, rng = Tagger.fresh(seed), np.random.default_rng(seed)
     first = {k: np.zeros_like(v) for k, v in model.w.items()}
     second = {k: np.zeros_like(v) for k, v in model.w.items()}
-    step = 0
-    for _ in range(EPOCHS):
-        order = rng.permutation(len(windows))
-        for a in range(0, len(order), BATCH):
-            step += 1
-            pick = order[a : a + BATCH]
-            for k, g in model.slopes(windows[pick].T, tags[pick].T).items():
-                g = np.clip(g, -5, 5)
-                first[k] = 0.9 * first[k] + 0.1 * g
-                second[k] = 0.99 * second[k] + 0.01 * g * g
-                model.w[k] -= RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
+    order = np.concatenate([rng.permutation(len(windows)) for _ in range(-(-STEPS * BATCH // len(windows)))])
+    for step in range(1, STEPS + 1):
+        pick = order[(step - 1) * BATCH : step * BATCH]
+        for k, g in model.slopes(windows[pick].T, tags[pick].T).items():
+            g = np.clip(g, -5, 5)
+            first[k] = 0.9 * first[k] + 0.1 * g
+            second[k] = 0.99 * second[k] + 0.01 * g * g
+            model.w[k] -= RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-8)
     return model
 
 

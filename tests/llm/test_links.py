@@ -33,7 +33,7 @@ def test_jaccard_join_equals_all_pairs(session, texts, monkeypatch):
     df = session.createDataFrame(rows, "doc_id long, text string, id string, copies string")
     got = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.jaccard_join(df).collect()}
     assert got == dict(enumerate(_expected(linked))) | {n: (n, 0)}
-    assert linked.sum() > 500
+    assert linked.sum() > 8 * 8  # the near copies need more than one tile
 
 
 def test_embedding_links_equal_all_pairs(session, monkeypatch):
