@@ -28,7 +28,8 @@ from sparkelt.llm.scratch import Scratch
 TOP = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8_192
-SHARD_POSTINGS = 4_000_000
+# An open shard takes about 100 bytes a posting in a Python worker.
+SHARD_POSTINGS = 1_000_000
 BLOCK_DOCUMENTS = 64
 # Words of all queries that are searched together; they go to every task.
 BLOCK_WORDS = 3_000_000
