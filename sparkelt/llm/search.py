@@ -28,8 +28,8 @@ from sparkelt.llm.scratch import Scratch
 TOP = 10
 K1, B = 1.2, 0.75
 SHARD_DOCUMENTS = 8_192
-# An open shard takes about 100 bytes a posting in a Python worker.
-SHARD_POSTINGS = 1_000_000
+# A shard being opened takes about 60 bytes a posting in a Python worker.
+SHARD_POSTINGS = 3_000_000
 BLOCK_DOCUMENTS = 64
 # Words of all queries that are searched together; they go to every task.
 BLOCK_WORDS = 3_000_000
@@ -72,7 +72,8 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for first, row, word, count, lengths in _distinct_words(batch.column(1)):
-            parts.append((ids[first : first + len(lengths)], lengths, row + documents, word, count))
+            row = (row + documents).astype(np.int32)
+            parts.append((ids[first : first + len(lengths)], lengths, row, word, count.astype(np.int32)))
             documents += len(lengths)
             postings += len(row)
             if documents >= SHARD_DOCUMENTS or postings >= SHARD_POSTINGS:
@@ -97,8 +98,12 @@ class _Shard:
         read = lambda name, kind: np.frombuffer(shard[name], kind)
         self.ids, lengths = read("ids", "<i8"), read("lengths", "<i4")
         self.vocabulary, row, self.word = read("vocabulary", "<i8"), read("row", "<i4"), read("word", "<i4")
-        count = read("count", "<i4").astype(np.float64)
-        self.impact = count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[row] / mean_length))
+        self.impact = read("count", "<i4").astype(np.float64)
+        damping = (K1 * (1 - B + B * lengths / mean_length))[row]
+        damping += self.impact
+        self.impact *= K1 + 1
+        self.impact /= damping
+        del damping
         self.begin = np.searchsorted(row, np.arange(len(self.ids) + 1))
         order = np.argsort(self.word, kind="stable")
         self.row, self.by_word = row[order], self.impact[order]
@@ -164,6 +169,7 @@ def _searcher(queries: np.ndarray, edge: np.ndarray, word: np.ndarray, vocabular
         best = [(np.zeros(0, np.int64), np.zeros(0))] * len(queries)
         for batch in batches:
             for k in range(len(batch)):
+                shard = None  # let go of the last one before the next is opened
                 shard = _Shard(batch.slice(k, 1).to_pylist()[0], mean_length)
                 if not len(shard.vocabulary):
                     continue
