@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 # Slices whose ids a Python worker remembers; the first half is never forgotten.
 CACHE_SLICES = 250_000
@@ -210,6 +210,21 @@ class _Vocabulary:
             out.append(b"".join(ids))
         return out
 
+    def encode_column(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text, some texts at a time; null reads as empty."""
+        out, waiting, size = [], [], 0
+        for text in texts:
+            waiting.append(text.as_py() or "")
+            size += len(waiting[-1])
+            if size > _CHARS:
+                out += self.encode(waiting)
+                waiting, size = [], 0
+        return out + self.encode(waiting)
+
+    def decode_column(self, rows: list[bytes | None]) -> list[bytes | None]:
+        """Text bytes of each row of ids; null stays null."""
+        return [None if x is None else self.decode(np.frombuffer(x, "<u4")).tobytes() for x in rows]
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of all ids, end to end."""
         length = self.length[ids]
@@ -230,14 +245,7 @@ def encode_bytes(text: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf(BinaryType())
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary, out, waiting, size = _vocabulary(ranks), [], [], 0
-        for text in texts:
-            waiting.append(text.as_py() or "")
-            size += len(waiting[-1])
-            if size > _CHARS:
-                out += vocabulary.encode(waiting)
-                waiting, size = [], 0
-        return pa.array(out + vocabulary.encode(waiting), pa.binary())
+        return pa.array(_vocabulary(ranks).encode_column(texts), pa.binary())
 
     return encode(text)
 
@@ -248,18 +256,31 @@ def decode_bytes(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf(BinaryType())
     def decode(column: pa.Array) -> pa.Array:
-        vocabulary = _vocabulary(ranks)
-        out = [None if x is None else vocabulary.decode(np.frombuffer(x, "<u4")).tobytes() for x in column.to_pylist()]
-        return pa.array(out, pa.binary())
+        return pa.array(_vocabulary(ranks).decode_column(column.to_pylist()), pa.binary())
 
     return decode(ids)
 
 
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """``ids`` of a text and the bytes ``decoded`` from them, as a struct. One
+    function does both, as Spark would run a separate encoder once for the ids
+    and once more for the decoder."""
+
+    @F.arrow_udf(StructType([StructField("ids", BinaryType()), StructField("decoded", BinaryType())]))
+    def code(texts: pa.Array) -> pa.Array:
+        vocabulary = _vocabulary(ranks)
+        ids = vocabulary.encode_column(texts)
+        columns = [pa.array(c, pa.binary()) for c in (ids, vocabulary.decode_column(ids))]
+        return pa.StructArray.from_arrays(columns, names=["ids", "decoded"])
+
+    return code(text)
+
+
 def encoded_documents(documents: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text and decode its ids again: ``doc_id``, ``ids`` and
     ``decoded``. Repeated rows and null ids are encoded like any other row; an
     empty table gives no rows; other columns are ignored."""
     with open(rank_file, "rb") as f:
         ranks = f.read()
-    ids = documents.select(F.col(id_column).alias("doc_id"), encode_bytes(F.col(text_column), ranks).alias("ids"))
-    return ids.withColumn("decoded", decode_bytes(F.col("ids"), ranks))
+    coded = documents.select(F.col(id_column).alias("doc_id"), encode_and_decode(F.col(text_column), ranks).alias("coded"))
+    return coded.select("doc_id", "coded.ids", "coded.decoded")
