@@ -25,6 +25,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 # Slices whose ids a Python worker remembers; the first half is never forgotten.
 CACHE_SLICES = 250_000
 _CHARS = 1 << 19
+_NO_RANK = 1 << 40
 
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
 _WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -132,13 +133,15 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     if len(piece) <= 48:
         parts = [piece[i : i + 1] for i in range(len(piece))]
-        while len(parts) > 1:
-            found = [ranks.get(a + b, 1 << 40) for a, b in zip(parts, parts[1:])]
-            least = min(found)
-            if least == 1 << 40:
-                break
+        found = [ranks.get(a + b, _NO_RANK) for a, b in zip(parts, parts[1:])]
+        while found and (least := min(found)) != _NO_RANK:
             i = found.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            parts[i] += parts.pop(i + 1)
+            del found[i]
+            if i < len(found):
+                found[i] = ranks.get(parts[i] + parts[i + 1], _NO_RANK)
+            if i:
+                found[i - 1] = ranks.get(parts[i - 1] + parts[i], _NO_RANK)
         return [ranks[p] for p in parts]
     # Long slices: a linked list of parts and a heap of possible merges.
     end = list(range(1, len(piece) + 1))
