@@ -2,7 +2,8 @@
 
 Each tree splits the vectors again and again by a random direction near the
 median; vectors close to the cut go to both sides. Vectors that are nearly
-parallel share a leaf in most trees. All vectors of a leaf are compared, in square
+parallel share a leaf in most trees. Dense groups are not split: each is a leaf of
+its own, together with everything that can link with it. All vectors of a leaf are compared, in square
 tiles of bounded size, so a leaf of any size is spread over tasks. A vector
 carries the list of its leaves, and a pair counts in the first leaf it shares
 only. Tiles therefore return one row per vector, never pairs, and links add up.
@@ -29,16 +30,76 @@ SAMPLE_ROWS = 20_000
 LEAF_VECTORS = 400
 # Share of a node's vectors on each side of its cut that go both ways.
 SPILL = 0.06
+# A cut is left out if more than this share of its node would go both ways.
+IDLE_CUT = 0.42
+# Sampled vectors that a dense group shows at least, and how many times its core
+# its ball may hold.
+HUB_SAMPLE = 10
+HUB_BALL = 4
 TILE_VECTORS = 1_000
 
 
+class Hubs:
+    """Centres of dense groups. A cut through such a group would part many linked
+    pairs, so the group is compared whole: its core is all within the linked
+    angle of the centre, and whatever links with the core is within twice that
+    angle, which is the hub's ball."""
+
+    def __init__(self, sample: np.ndarray, rows: int, *, min_cosine: float) -> None:
+        self.core = min_cosine
+        # Vectors on the rim of a ball stay in it despite rounding.
+        self.ball = (2 * min_cosine**2 - 1 if min_cosine > 0 else -1.0) - 1e-9
+        least = max(HUB_SAMPLE, LEAF_VECTORS * len(sample) / max(rows, 1))
+        free = np.ones(len(sample), bool)
+        near = self._linked(sample, sample)
+        centres = []
+        while len(sample) and near.max() >= least:
+            pick = int(near.argmax())
+            centre = sample[pick]
+            for _ in range(3):  # move to the middle of the group
+                middle = sample[free & (sample @ centre >= self.core)].sum(0)
+                centre = middle / np.linalg.norm(middle) if middle.any() else centre
+            along = sample @ centre
+            taken = free & (along >= self.core)
+            near[pick] = 0
+            # A ball much larger than its core costs more than cuts do.
+            if taken.sum() >= least and (along >= self.ball).sum() <= HUB_BALL * taken.sum():
+                centres.append(centre)
+                free &= ~taken
+                near[taken] = 0
+                rest = near > 0
+                near[rest] -= self._linked(sample[rest], sample[taken])
+        self.centres = np.array(centres).reshape(len(centres), sample.shape[1])
+
+    def _linked(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """How many of ``others`` each of ``some`` links with."""
+        parts = [(some[i : i + 500] @ others.T >= self.core).sum(1) for i in range(0, len(some), 500)]
+        return np.concatenate([np.zeros(0, np.int64), *parts])
+
+    def place(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row and hub of every ball that holds a row, and which rows are in a core."""
+        if not len(self.centres):
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(unit), bool)
+        along = unit @ self.centres.T
+        row, hub = np.nonzero(along >= self.ball)
+        return row, hub, (along >= self.core).any(1)
+
+
 class Forest:
     """Directions per tree and level, and for each node of a level the lower and
-    upper end of the band around its cut."""
+    upper end of the band around its cut. Vectors in the core of a hub are in no
+    tree, as the hubs' balls hold all their links."""
 
-    def __init__(self, sample: np.ndarray, rows: int, *, trees: int = TREES, seed: int = 5) -> None:
+    def __init__(self, sample: np.ndarray, rows: int, *, min_cosine: float = MIN_COSINE, trees: int = TREES, seed: int = 5) -> None:
         rng = np.random.default_rng(seed)
+        self.hubs = Hubs(sample, rows, min_cosine=min_cosine)
+        core = self.hubs.place(sample)[2]
+        if len(sample):
+            rows = rows * (~core).sum() / len(sample)
+        sample = sample[~core]
         depth = max(0, math.ceil(math.log2(max(rows, 1) / LEAF_VECTORS)))
+        # Linked vectors are no further apart than the band is wide at least.
+        reach = math.sqrt(max(0.0, 2 - 2 * min_cosine)) / 2
         self.directions = rng.standard_normal((trees, depth, sample.shape[1]))
         self.low, self.high = [], []
         for tree in range(trees):
@@ -51,16 +112,25 @@ class Forest:
                 for k, (a, b) in enumerate(zip(edge, edge[1:])):
                     if b > a:
                         low[k], cut[k], high[k] = np.quantile(along[order[a:b]], [0.5 - SPILL, 0.5, 0.5 + SPILL])
+                low, high = np.minimum(low, cut - reach), np.maximum(high, cut + reach)
+                # A cut that leaves most vectors on both sides saves nothing.
+                both = np.bincount(node[(along > low[node]) & (along <= high[node])], minlength=1 << level)
+                size = np.diff(edge)
+                idle = (size >= HUB_SAMPLE) & (both > IDLE_CUT * size)
+                low[idle] = cut[idle] = high[idle] = np.inf
                 self.low.append(low)
                 self.high.append(high)
                 node = 2 * node + (along > cut[node])
         self.depth = depth
 
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and leaf number of every leaf of every vector, by row."""
-        rows, leaves = [], []
+        """Row and leaf number of every leaf of every vector, by row; the balls of
+        hubs are the first leaves."""
+        row, hub, core = self.hubs.place(unit)
+        rows, leaves = [row], [hub]
+        outside = np.flatnonzero(~core)
         for tree in range(len(self.directions)):
-            row, node = np.arange(len(unit)), np.zeros(len(unit), np.int64)
+            row, node = outside, np.zeros(len(outside), np.int64)
             for level in range(self.depth):
                 along = (unit @ self.directions[tree, level])[row]
                 at = tree * self.depth + level
@@ -68,7 +138,7 @@ class Forest:
                 node = np.concatenate([2 * node[left], 2 * node[right] + 1])
                 row = np.concatenate([row[left], row[right]])
             rows.append(row)
-            leaves.append((tree << 40) + node)
+            leaves.append(((tree + 1) << 40) + node)
         row, leaf = np.concatenate(rows), np.concatenate(leaves)
         order = np.lexsort((leaf, row))
         return row[order], leaf[order]
@@ -159,7 +229,7 @@ def embedding_links(
         own = classes.where(F.col("size") == size)
         share = int(min(1.0, sample_rows / n) * 1_000_000)
         sample = own.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("vector").toArrow()
-        forest = Forest(_matrix(sample["vector"]) if len(sample) else np.zeros((0, size)), n, trees=trees)
+        forest = Forest(_matrix(sample["vector"]) if len(sample) else np.zeros((0, size)), n, min_cosine=min_cosine, trees=trees)
         parts.append(own.withColumn("leaves", _leaves(forest)("vector")))
     if not parts:
         return rows.select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))

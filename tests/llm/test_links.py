@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 
 from made_texts import session, texts
 from sparkelt.llm import embedding_links, jaccard_join
@@ -57,6 +58,19 @@ def test_embedding_links_equal_all_pairs(session, monkeypatch):
     assert sum(got[i][1] for i in range(400)) >= 0.97 * linked.sum()
 
 
+def test_embedding_links_inside_a_large_dense_group(session):
+    n, group = 12_000, 4_000
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((n, 64))
+    x[:group] = x[0] + 0.17 * rng.standard_normal((group, 64))
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = np.concatenate([(unit[i : i + 1000] @ unit.T >= 0.95).sum(1) - 1 for i in range(0, n, 1000)])
+    assert links[:group].mean() > 0.9 * group
+    df = session.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": list(x)}))
+    got = {r.vec_id: r.n_links for r in embedding_links.embedding_links(df).collect()}
+    assert [got[i] for i in range(n)] == links.tolist()
+
+
 def test_empty_tables(session):
     assert jaccard_join.jaccard_join(session.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embedding_links.embedding_links(session.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
