@@ -9,6 +9,7 @@ anew among fewer partitions and packed again, as long as that saves sequences.
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import zlib
@@ -29,7 +30,6 @@ CAPACITY = 2048
 END_ID = 0
 # Pieces that one task packs; a piece takes about 100 bytes there.
 PIECES_PER_TASK = 60_000
-MAX_ROUNDS = 5
 # Words whose ids a Python worker remembers; the first half is never forgotten.
 CACHE_WORDS = 300_000
 # Marks that the tokenizer parts from the letters before them.
@@ -200,17 +200,24 @@ def _pack_partition(capacity: int, round_: int):
 
 def pack_pieces(pieces: DataFrame, scratch: Scratch, *, capacity: int = CAPACITY) -> DataFrame:
     """Place pieces (``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``)
-    into sequences; adds ``sequence_id`` and ``offset``."""
+    into sequences; adds ``sequence_id`` and ``offset``.
+
+    Sequences with room are packed again, in at most half as many partitions each
+    time, until a single partition saves no sequence."""
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, open boolean"
     sequences = lambda df: df.agg(F.count(F.when(F.col("offset") == 0, 1)), F.count(F.lit(1))).first()
     waiting, done, before = pieces, [], None
     tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
-    for round_ in range(MAX_ROUNDS):
+    for round_ in itertools.count():
         deal = F.xxhash64("doc_id", "piece", F.lit(round_))
         packed = waiting.withColumn("deal", deal).repartition(tasks, "deal").mapInArrow(_pack_partition(capacity, round_), schema)
         packed = scratch.save(packed, "packed")
         if before is not None and sequences(packed)[0] >= before:
-            break  # the exchange saved nothing, so the packing before it stays
+            # The exchange saved nothing, so the packing before it stays.
+            if tasks == 1:
+                break
+            tasks //= 2
+            continue
         if done:
             done[-1] = done[-1].where("not open")
         done.append(packed)

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from made_texts import session
 from sparkelt.llm import byte_bpe, packing
 from sparkelt.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
+from sparkelt.llm.scratch import Scratch
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -69,6 +70,14 @@ def test_packed_documents_hold_the_right_ids(session):
     assert least <= len(filled) <= least * 1.02 + 1
 
 
+def test_gaps_of_all_partitions_are_joined(session, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 10)
+    pieces = session.range(640).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "1L AS length", "id AS ids_crc32")
+    packed = packing.pack_pieces(pieces, Scratch(session, "test"), capacity=1000).collect()
+    assert len({r.sequence_id for r in packed}) == 1
+    assert sorted(r.offset for r in packed) == list(range(640))
+
+
 @pytest.mark.parametrize("lengths, least", [([], 0), ([6, 6, 6], 3), ([5, 5, 5, 5], 2), ([4, 4, 4, 4], 2), ([10, 1], 2)])
 def test_lower_bound(lengths, least):
     assert packing.fewest_sequences(np.array(lengths, dtype=np.int64), 10) == least
