@@ -20,10 +20,9 @@ from pyspark.sql.types import BinaryType, DoubleType
 from sparkelt.llm.hashing import U64, row_slices, utf8, words
 
 PASSAGE_BYTES = 512
-# Labelled documents to learn from, at most about this many, and passages of
-# each that training looks at, evenly spaced.
+# Labelled documents to learn from, at most about this many, each with all its
+# passages.
 TRAIN_ROWS = 6_000
-TRAIN_PASSAGES = 64
 HIDDEN, GATE = 24, 12
 STEPS = 250
 THRESHOLD = 0.7
@@ -146,7 +145,7 @@ def _passage_features(texts: pa.Array) -> pa.Array:
     out = []
     for i in range(len(texts)):
         x, _ = _encode(data[off[i] : off[i + 1]], off[i : i + 2] - off[i])
-        out.append(x[np.unique(np.linspace(0, len(x) - 1, TRAIN_PASSAGES).astype(int))].tobytes())
+        out.append(x.tobytes())
     return pa.array(out, pa.binary())
 
 
