@@ -149,13 +149,13 @@ def _passage_features(texts: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def fit_quality(labelled: DataFrame, text: Column, label: Column, *, train_rows: int = TRAIN_ROWS) -> QualityModel | None:
+def fit_quality(labelled: DataFrame, key: Column, text: Column, label: Column, *, train_rows: int = TRAIN_ROWS) -> QualityModel | None:
     """Train on about ``train_rows`` of the labelled rows, drawn by a hash of
-    their text. Rows whose label is not 0 or 1 are skipped; without any row
+    their key, so that copies of a text are drawn one by one. Rows whose label is not 0 or 1 are skipped; without any row
     there is no model."""
-    rows = labelled.select(text.alias("text"), label.alias("label")).where("label in (0, 1)")
+    rows = labelled.select(key.alias("key"), text.alias("text"), label.alias("label")).where("label in (0, 1)")
     share = min(1.0, train_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
     got = chosen.select("label", _passage_features("text").alias("x")).collect()
     if not got:
         return None
@@ -194,7 +194,7 @@ def fit_on_documents(documents: DataFrame, labels: DataFrame) -> QualityModel |
     usable = labels.where(~held_out(F.col("doc_id"))).select(F.col("doc_id").alias("labelled"), F.col("quality").alias("label"))
     texts = documents.select(F.col("doc_id").alias("id"), "text")
     rows = texts.join(usable, F.col("id") == F.col("labelled"))
-    return fit_quality(rows, F.col("text"), F.col("label"))
+    return fit_quality(rows, F.col("id"), F.col("text"), F.col("label"))
 
 
 def document_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
