@@ -17,24 +17,34 @@ from sparkelt.llm.language import identify_language
 from sparkelt.llm.packing import pack_documents
 from sparkelt.llm.quality import THRESHOLD, fit_on_documents, quality_score
 from sparkelt.llm.queries import WORD_TOKENIZER, tokenizer_file
-from sparkelt.llm.scratch import Scratch, one_row_per_id, prepare
+from sparkelt.llm.scratch import Scratch, prepare
 from sparkelt.llm.secrets import REPLACEMENT, find_secrets, redact_secrets
 from sparkelt.sources.tables import read_table
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is rejected; null ids always stay. The
-    rejected ids are stored first, so Spark knows their size when it picks
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row, since ids can repeat or
+    be missing. It is stored, so that every later read sees the same numbers."""
+    return Scratch(docs.sparkSession, "pipeline").save(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The numbered ``rows`` less the rejected ones, without their numbers. The
+    rejected numbers are stored first, so Spark knows their size when it picks
     the join and leaves the texts unshuffled where it can."""
-    stored = Scratch(docs.sparkSession, "pipeline").save(rejected.select("doc_id").distinct(), "rejected")
-    return docs.join(stored, "doc_id", "left_anti").select(*docs.columns)
+    stored = Scratch(rows.sparkSession, "pipeline").save(rejected.select(ROW), "rejected")
+    return rows.join(stored, ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language can be told."""
     prepare(spark)
-    found = identify_language(docs, F.col("doc_id"), F.col("text"), declared=F.col("lang"), host=F.col("source"))
-    return _without(docs, found.where("language = 'und'").withColumnRenamed("key", "doc_id"))
+    rows = _numbered(docs)
+    found = identify_language(rows, F.col(ROW), F.col("text"), declared=F.col("lang"), host=F.col("source"))
+    return _without(rows, found.where("language = 'und'").withColumnRenamed("key", ROW))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,11 +57,18 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and
-    one row of each repeated id."""
+    """Keep the document with the smallest id of each near-duplicate group. Texts
+    without words are in no group; of those, copies with the same id go."""
     prepare(spark)
-    kept = _without(docs, jaccard_join(docs).where("class_id != doc_id"))
-    return one_row_per_id(kept, "doc_id", Scratch(spark, "pipeline"))
+    scratch = Scratch(spark, "pipeline")
+    rows = _numbered(docs)
+    linked = jaccard_join(rows, ROW).where("n_links > 0").select(F.col("doc_id").alias(ROW), "class_id")
+    linked = scratch.save(linked.join(rows.select(ROW, "doc_id"), ROW), "linked")
+    wordless = rows.where(~F.coalesce(F.col("text").rlike("[^\\x00-\\x20]"), F.lit(False))).select(ROW, "doc_id", "text")
+    # A document with an id goes before one without.
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", ROW))[ROW].alias(ROW)
+    kept = linked.groupBy("class_id").agg(first).select(ROW).union(wordless.groupBy("doc_id", "text").agg(F.min(ROW).alias(ROW)).select(ROW))
+    return _without(rows, linked.select(ROW).union(wordless.select(ROW)).join(kept, ROW, "left_anti"))
 
 
 def secrets_replaced(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
