@@ -20,8 +20,10 @@ Rules:
 * extra keys are ignored; a missing or null field fails with its dotted
   path; a parent that is missing or not an object fails alone (its fields
   are not reported); a list item that is not an object fails as
-  ``path[i]``, an item field as ``path[i].field``; text that is not one
-  JSON object fails as ``$``. Paths are distinct and sorted by code point.
+  ``path[i]``, an item field as ``path[i].field``; text that is not exactly
+  one JSON object fails as ``$``, so also an object with anything but white
+  space after it. Of a repeated key the last value counts. Paths are distinct
+  and sorted by code point.
 """
 
 from __future__ import annotations
@@ -221,7 +223,13 @@ def with_validation(df: DataFrame, text: str, schema: Mapping, out: str = "check
     keep = [f"`{c}`" for c in df.columns]
     root = "__j0"
     nodes = _plan(schema, root, "", [0])
-    work = df.selectExpr(*keep, f"try_parse_json(`{text}`) AS {root}")
+    # The parser stops after the first value and ignores what follows it. In a
+    # list closed by the text's own hash, anything that follows moves the hash
+    # away from the second place.
+    mark = f"CAST(xxhash64(`{text}`) AS STRING)"
+    work = df.selectExpr(*keep, f"try_parse_json(concat('[', `{text}`, ',\"', {mark}, '\"]')) AS {root}_w")
+    alone = f"try_variant_get({root}_w, '$[1]', 'string') = {mark}"
+    work = work.selectExpr(*keep, f"CASE WHEN {alone} THEN try_variant_get({root}_w, '$[0]', 'variant') END AS {root}")
     # Extract each field's variant once, one nesting level per projection.
     levels = _levels(nodes)
     for level in levels:

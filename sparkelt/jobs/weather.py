@@ -6,6 +6,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkelt.functions.cleaning import uppercase_columns
 from sparkelt.functions.temporal import format_iso8601, parse_timestamp_with_offset
@@ -79,11 +80,19 @@ SNAPSHOT_TYPES = {
 
 
 def csv_round_trip(rows: DataFrame, out_dir: str) -> DataFrame:
-    """Write snapshot rows as CSV with ISO-8601 time text and read them back."""
+    """Write snapshot rows as CSV with ISO-8601 time text and read them back.
+
+    Every value comes back equal, but an empty description, which says nothing,
+    comes back null."""
     spark = rows.sparkSession
     write_csv(rows.withColumn("TIMESTAMP", format_iso8601("TIMESTAMP")), out_dir)
     back = read_csv_typed(spark, out_dir, SNAPSHOT_TYPES)
-    return back.withColumn("TIMESTAMP", parse_timestamp_with_offset("TIMESTAMP"))
+    return back.withColumns(
+        {
+            "TIMESTAMP": parse_timestamp_with_offset("TIMESTAMP"),
+            "WEATHER_DESCRIPTION": F.nullif("WEATHER_DESCRIPTION", F.lit("")),
+        }
+    )
 
 
 def weather_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,3 +123,8 @@ def weather_latest_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_daily_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = w.distinct_observations(w.observations(_checked(spark, data_dir)))
     return w.daily_city_summary(distinct)
+
+
+def weather_city_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses per requested city and day, days without any included."""
+    return w.city_coverage(_checked(spark, data_dir))

@@ -168,3 +168,28 @@ def daily_city_summary(distinct_obs: DataFrame) -> DataFrame:
         F.max("TEMP_VALUE").alias("TEMP_MAX"),
         F.avg("TEMP_VALUE").alias("TEMP_AVG"),
     )
+
+
+def city_coverage(c: DataFrame) -> DataFrame:
+    """Valid and rejected responses of every requested city on every day.
+
+    The calendar runs from the first to the last day (UTC) with any request, so
+    days on which a city was never asked for are rows too, marked ``missing``.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("requested_at") / 86_400).cast("int"))
+    requests = c.groupBy("city_query", day.alias("request_date")).agg(
+        F.count_if("check.valid").alias("valid"), F.count_if(~F.col("check.valid")).alias("rejected")
+    )
+    first = requests.agg(F.min("request_date")).scalar()
+    last = requests.agg(F.max("request_date")).scalar()
+    calendar = requests.select("city_query").distinct().select(
+        "city_query", F.explode(F.sequence(first, last)).alias("request_date")
+    )
+    asked = F.col("valid").isNotNull()
+    return calendar.join(requests, ["city_query", "request_date"], "left").select(
+        "city_query",
+        "request_date",
+        F.coalesce("valid", F.lit(0)).alias("valid"),
+        F.coalesce("rejected", F.lit(0)).alias("rejected"),
+        (~asked).alias("missing"),
+    )

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # JSON that repeats a key keeps the last value, as most parsers do.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -23,11 +23,12 @@ WRITE_OPTIONS = {
 NULL_TOKEN = "\\N"
 
 
-def write_csv(df: DataFrame, path: str, *, max_records_per_file: int | None = None, keep_empty: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, *, max_records_per_file: int | None = None, keep_empty: bool = True) -> None:
     """Replace the CSV folder at ``path`` with the rows of ``df``.
 
-    With ``keep_empty``, null is written as ``NULL_TOKEN`` and not as an empty
-    field, so that ``read_csv_typed`` can give back empty text.
+    Null is written as ``NULL_TOKEN``, so that ``read_csv_typed`` can tell it
+    from empty text. Without ``keep_empty`` it is written as an empty field, for
+    readers that expect that; empty text then reads back as null.
     """
     options = dict(WRITE_OPTIONS)
     if keep_empty:

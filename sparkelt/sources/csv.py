@@ -37,14 +37,15 @@ def read_csv_typed(
     encoding: str = "UTF-8",
     options: Mapping[str, str] | None = None,
     require_data: bool = True,
-    keep_empty: bool = False,
+    keep_empty: bool = True,
 ) -> DataFrame:
     """Read a headed CSV folder keeping ``columns`` (name → Spark type).
 
     Columns bind by header name; a declared column missing from the header
     fails. Raises FileNotFoundError for a missing path and, when
     ``require_data`` is set, EmptyInputError for a file with no rows.
-    ``keep_empty`` reads what ``write_csv`` wrote with the same argument.
+    ``keep_empty`` reads what ``write_csv`` wrote with the same argument; files
+    of other origin, where null is an empty field, are read without it.
     """
     opts = {**READ_OPTIONS, "encoding": encoding, **(options or {})}
     if keep_empty:

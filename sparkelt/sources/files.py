@@ -82,6 +82,16 @@ def _records(text: str) -> Iterator[list]:
         yield [f if f != "" else None for f in rec]
 
 
+def file_and_record_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Like :func:`csv_record_batches`, with a row numbered -1 in front of each
+    file's records, so that files without any leave a trace too."""
+    for batch in batches:
+        yield pd.DataFrame(
+            {"PATH": batch["PATH"], "TABLE_NAME": batch["TABLE_NAME"], "RECORD_NO": -1, "FIELDS": None}
+        )
+        yield from csv_record_batches(iter([batch]))
+
+
 def csv_record_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows (PATH, TABLE_NAME, TEXT) to one row per CSV record; record 0 is
     the header. TABLE_NAME is passed through (null when absent)."""

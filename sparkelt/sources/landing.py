@@ -92,6 +92,12 @@ def has_bom(content: Column | str = "CONTENT") -> Column:
     return F.coalesce(F.substring(c, 1, 3) == F.lit(UTF8_BOM), F.lit(False))
 
 
+def without_bom(content: Column | str = "CONTENT") -> Column:
+    """The bytes after a leading UTF-8 byte-order mark, or all of them."""
+    c = F.col(content) if isinstance(content, str) else content
+    return F.when(has_bom(c), F.substring(c, 4, 2_147_483_647)).otherwise(c)
+
+
 def decode_latin1(content: Column | str = "CONTENT") -> Column:
     """Bytes as ISO-8859-1 text: every byte is one character."""
     c = F.col(content) if isinstance(content, str) else content
@@ -130,12 +136,13 @@ def encoding_of(content: Column | str = "CONTENT") -> Column:
     )
 
 
-def csv_records(texts: DataFrame) -> DataFrame:
+def csv_records(texts: DataFrame, *, with_files: bool = False) -> DataFrame:
     """(PATH, TEXT[, TABLE_NAME]) rows to CSV records (PATH, TABLE_NAME,
-    RECORD_NO, FIELDS); record 0 is the header."""
+    RECORD_NO, FIELDS); record 0 is the header. ``with_files`` adds a record
+    -1 for every file, also one without text."""
     table = F.col("TABLE_NAME") if "TABLE_NAME" in texts.columns else F.lit(None).cast("string")
     return texts.select("PATH", table.alias("TABLE_NAME"), "TEXT").mapInPandas(
-        files.csv_record_batches, files.RECORD_SCHEMA
+        files.file_and_record_batches if with_files else files.csv_record_batches, files.RECORD_SCHEMA
     )
 
 

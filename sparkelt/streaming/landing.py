@@ -37,7 +37,7 @@ def stream_landing(landed_stream: DataFrame, routes: DataFrame, root: str, check
         routed = landing.route(firsts, routes).where(F.col("TABLE_NAME").isNotNull())
         fresh = routed.join(done.select("PATH"), "PATH", "left_anti")
         records = ingest.stage_records(fresh, f"{root}/_records/{batch_id}-{uuid.uuid4().hex}")
-        statuses = ingest.file_statuses(fresh, records)
+        statuses = ingest.file_statuses(records)
         for table, columns in sorted(ingest.table_headers(records).items()):
             rows = ingest.table_rows(records, table, columns, keep_source=True)
             (

@@ -9,6 +9,8 @@ import duckdb
 TABLES = (
     "raw_orders", "raw_customers", "weather_payloads", "passengers",
     "landed_files", "load_ledger", "file_routes",
+    "raw_order_items", "raw_products", "raw_category_names", "raw_sellers",
+    "raw_order_payments", "raw_order_reviews",
 )
 
 

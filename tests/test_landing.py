@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from conftest import bag, data_dir
 from sparkelt.plans import ingest, landing_reports
+from sparkelt.sources import files
 from sparkelt.sources.files import UnsafeMemberError
 
 FOLDERS = ["sf0.01", "sf0.1", "odd"]
@@ -308,3 +309,36 @@ def test_payment_mix_and_review_scores(spark, name, tmp_path):
     got = {r.REVIEW_SCORE: r.REVIEWS for r in landing_reports.review_score_distribution(rows).collect()}
     want = {None if isinstance(k, float) else k: len(g) for k, g in rev.groupby("REVIEW_SCORE", dropna=False)}
     assert got == want
+
+
+def test_quoted_header_after_a_byte_order_mark(spark, tmp_path):
+    # Made-up file: the mark, then a quoted name.
+    text = b'\xef\xbb\xbf"order_id","city"\n"1","S\xc3\xa3o"\n'
+    landed = _landed(spark, [(1, "landing/d/o.csv", "o.csv", dt.datetime(2018, 11, 1), len(text), text)])
+    routes = spark.createDataFrame([("o", "MARKED_ORDERS")], "file_stem string, table_name string")
+    table = spark.read.parquet(ingest.ingest(landed, routes, str(tmp_path)).tables["MARKED_ORDERS"])
+    assert table.columns == ["ORDER_ID", "CITY"]
+    assert [tuple(r) for r in table.collect()] == [("1", "SÃ£o")]
+
+
+def test_archives_are_unpacked_once_per_run(spark, tmp_path, monkeypatch):
+    members = {"a.csv": b"x\n1\n", "b.csv": b"y\n", "c.txt": b"-"}
+    packed = _zip(members)
+    landed = _landed(spark, [(1, "landing/d/z.zip", "z.zip", dt.datetime(2018, 11, 1), len(packed), packed)])
+    routes = spark.createDataFrame([("a", "ONCE_A"), ("b", "ONCE_B")], "file_stem string, table_name string")
+    unpacked, unzip = tmp_path / "unpacked", files.unzip_batches
+
+    def counted(batches):
+        for batch in unzip(batches):
+            with open(unpacked, "a") as log:
+                log.write("x" * len(batch))
+            yield batch
+
+    monkeypatch.setattr(files, "unzip_batches", counted)
+    report = ingest.ingest(landed, routes, str(tmp_path / "i")).report
+    assert sorted((r.PATH[-5:], r.STATUS, r.ROWS) for r in report.collect()) == [
+        ("a.csv", "loaded", 1), ("b.csv", "empty", 0), ("c.txt", "ignored", 0),
+    ]
+    assert len(unpacked.read_text()) == len(members)
+    ingest.load_once(landed, routes, str(tmp_path / "ledger"), str(tmp_path / "tables"))
+    assert len(unpacked.read_text()) == 2 * len(members)

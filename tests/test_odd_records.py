@@ -62,8 +62,8 @@ def test_keys_ignore_any_white_space_and_accent(spark):
 
 def test_csv_tells_empty_text_from_null(spark, tmp_path):
     rows = [("",), (None,), ("\\N",), ("\\\\N",), (" a ",), ('"',)]
-    write_csv(spark.createDataFrame(rows, "s string").coalesce(1), str(tmp_path / "c"), keep_empty=True)
-    got = read_csv_typed(spark, str(tmp_path / "c"), {"s": "string"}, keep_empty=True)
+    write_csv(spark.createDataFrame(rows, "s string").coalesce(1), str(tmp_path / "c"))
+    got = read_csv_typed(spark, str(tmp_path / "c"), {"s": "string"})
     assert [tuple(r) for r in got.collect()] == rows
 
 

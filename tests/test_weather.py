@@ -3,15 +3,17 @@ CSV round trip, history and snapshots."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import bag
+from conftest import bag, data_dir
 from sparkelt.jobs import weather as jobs
 from sparkelt.plans import weather as w
+from sparkelt.session import configure
 
 INT_TEXT = re.compile(r"^\s*[+-]?\d+(\.0*)?\s*$")
 NUM_TEXT = re.compile(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$")
@@ -299,3 +301,50 @@ def test_integer_text_beyond_64_bits_is_rejected(spark):
     df = spark.createDataFrame(rows, "request_id long, city_query string, requested_at timestamp, http_status int, body string")
     ok = {r.request_id: r for r in w.checked(df).collect()}
     assert [bool(ok[i].check.valid) for i in range(3)] == [True, False, True]
+
+
+def test_only_one_object_is_valid(spark):
+    good = json.dumps(SAMPLE)
+    # Bodies made up around a valid object: white space may surround it, and of
+    # a repeated key the last value counts.
+    bodies = {
+        f" \n{good}\t ": [],
+        good + " trailing": ["$"],
+        good + good: ["$"],
+        good + "," + good: ["$"],
+        good + "],[1": ["$"],
+        good + ',"0"': ["$"],
+        good + ',"0"]': ["$"],
+        "[" + good + "]": ["$"],
+        good[:-1] + ', "name": "Last"}': [],
+        good[:-1] + ', "name": 5}': ["name"],
+    }
+    configure(spark)
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id bigint, body string").withColumn("http_status", F.lit(200))
+    got = w.json_validate(w.checked(rows)).collect()
+    assert [r.errors for r in sorted(got)] == list(bodies.values())
+
+
+def test_empty_city_survives_the_csv(spark, tmp_path):
+    body = _variant(name="", weather=[{"id": 1, "icon": "x", "main": "m", "description": ""}])
+    rows = w.flatten_snapshot(w.checked(spark.createDataFrame([(1, 200, body)], "request_id bigint, http_status int, body string")))
+    back = jobs.csv_round_trip(rows, str(tmp_path / "csv")).first()
+    assert (back.CITY, back.WEATHER_DESCRIPTION) == ("", None)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_coverage_matches_python(spark, folder):
+    d = data_dir(folder)
+    payloads = spark.read.parquet(f"{d}/weather_payloads.parquet").collect()
+    days = sorted({r.requested_at.date() for r in payloads})
+    wanted = {
+        (city, days[0] + dt.timedelta(n)): [0, 0]
+        for city in {r.city_query for r in payloads} for n in range((days[-1] - days[0]).days + 1)
+    }
+    for r in payloads:
+        wanted[r.city_query, r.requested_at.date()][bool(py_errors(r.body))] += 1
+    got = jobs.weather_city_coverage(spark, d)
+    assert got.columns == ["city_query", "request_date", "valid", "rejected", "missing"]
+    assert {(r[0], r[1]): list(r[2:4]) for r in got.collect()} == wanted
+    assert all(r.missing == (r.valid + r.rejected == 0) for r in got.collect())
+    assert w.city_coverage(w.checked(spark.read.parquet(f"{d}/weather_payloads.parquet").limit(0))).count() == 0
