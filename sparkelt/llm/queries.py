@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.llm import jaccard_join as jaccard
-from sparkelt.llm import byte_bpe, embedding_links, language, packing, personal_data, quality, search, secrets, warc
+from sparkelt.llm import byte_bpe, embedding_links, exact_copies, language, packing, personal_data, quality, search, secrets, warc
 from sparkelt.llm.scratch import prepare
 from sparkelt.sources.tables import read_table
 
@@ -91,3 +91,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     100, among all documents."""
     documents = read_table(prepare(spark), data_dir, "documents")
     return search.top_documents(documents, F.col("doc_id") % 100 == 0)
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal texts that every document is in."""
+    return exact_copies.exact_copies(read_table(prepare(spark), data_dir, "documents"))
