@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.llm import jaccard_join as jaccard
-from sparkelt.llm import byte_bpe, embedding_links, exact_copies, language, packing, personal_data, quality, search, secrets, warc
+from sparkelt.llm import byte_bpe, divergence, embedding_links, exact_copies, language, packing, personal_data, quality, search, secrets, warc, whitening
 from sparkelt.llm.scratch import prepare
 from sparkelt.sources.tables import read_table
 
@@ -96,3 +96,13 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of equal texts that every document is in."""
     return exact_copies.exact_copies(read_table(prepare(spark), data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on its 16 leading components, scaled to unit variance."""
+    return whitening.whitened_embeddings(read_table(prepare(spark), data_dir, "embeddings"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and in which terms."""
+    return divergence.source_divergence(read_table(prepare(spark), data_dir, "documents"))
