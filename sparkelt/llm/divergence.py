@@ -33,8 +33,8 @@ MIN_DOCUMENTS = 30
 TOP_TERMS = 50
 # Added to every count, and the whole that shares are parts of.
 SMOOTHING, WHOLE = 5, 1_000_000_000
-# Entries of the term-major index that one task holds.
-SHARD_POSTINGS = 1_000_000
+# Entries of the term-major index that one task takes.
+SHARD_POSTINGS = 50_000
 # Counts held in a worker before they are handed on.
 _HELD = 500_000
 
