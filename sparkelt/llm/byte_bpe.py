@@ -12,12 +12,12 @@ from __future__ import annotations
 
 import base64
 import heapq
-import unicodedata
 from functools import lru_cache
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -28,7 +28,8 @@ _CHARS = 1 << 19
 _NO_RANK = 1 << 40
 
 OTHER, LETTER, NUMBER, SPACE, EDGE = range(5)
-_WHITE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+# How the tokenizer's own pattern names these classes.
+_CLASSES = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
 
 # States before a character: inside a run of marks; elsewhere; one or two
 # letters of a contraction still to come.
@@ -47,17 +48,23 @@ _SHORT = _function(MARKS, ONE_MORE, MARKS, MARKS)  # 's 't 'm 'd
 _LONG = _function(MARKS, TWO_MORE, MARKS, MARKS)  # 're 've 'll
 
 
+def _members(pattern: str) -> np.ndarray:
+    """Code points that the tokenizer library counts as ``pattern``. What it
+    knows of a character depends on its version of Unicode, so it is asked: with
+    single bytes as tokens, it gives back the bytes of all that matches."""
+    single = {bytes([b]): b for b in range(256)}
+    library = tiktoken.Encoding("classes", pat_str=pattern, mergeable_ranks=single, special_tokens={})
+    valid = np.r_[0:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    found = bytes(library.encode_ordinary(valid)).decode()
+    return np.frombuffer(found.encode("utf-32-le"), "<u4")
+
+
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray]:
     """Class of every code point, and the composition of any two functions."""
     kind = np.full(0x110000, OTHER, np.uint8)
-    for c in range(0x110000):
-        general = unicodedata.category(chr(c))[0]
-        if general == "L":
-            kind[c] = LETTER
-        elif general == "N":
-            kind[c] = NUMBER
-    kind[_WHITE] = SPACE
+    for number, pattern in _CLASSES.items():
+        kind[_members(pattern)] = number
     first, second = np.arange(256)[:, None], np.arange(256)[None, :]
     then = np.zeros((256, 256), np.uint8)
     for state in range(4):

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from sparkelt.llm.components import connected_components, local_roots
-from sparkelt.llm.scratch import Scratch
+from sparkelt.llm.scratch import Scratch, drawn_by
 
 MIN_COSINE = 0.95
 TREES = 8
@@ -227,8 +227,7 @@ def embedding_links(
     # Vectors of one length form an index; a table normally has a single length.
     for size, n in classes.groupBy("size").count().orderBy("size").collect():
         own = classes.where(F.col("size") == size)
-        share = int(min(1.0, sample_rows / n) * 1_000_000)
-        sample = own.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("vector").toArrow()
+        sample = own.where(drawn_by(F.xxhash64("id"), min(1.0, sample_rows / n))).select("vector").toArrow()
         forest = Forest(_matrix(sample["vector"]) if len(sample) else np.zeros((0, size)), n, min_cosine=min_cosine, trees=trees)
         parts.append(own.withColumn("leaves", _leaves(forest)("vector")))
     if not parts:

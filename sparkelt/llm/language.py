@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
 from sparkelt.llm.hashing import row_slices, utf8
-from sparkelt.llm.scratch import Scratch
+from sparkelt.llm.scratch import Scratch, drawn_by
 
 LANGUAGES = ("de", "en", "es", "fr")
 NGRAM_BUCKETS = 1 << 15
@@ -62,7 +62,7 @@ def _fit_ngrams(rows: DataFrame, languages: Sequence[str], sample_rows: int) ->
     known = rows.where(F.col("declared").isin(*languages))
     total = known.count()
     share = min(1.0, sample_rows / max(total, 1))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = known.where(drawn_by(F.xxhash64("text"), share))
     counts = (
         sample.select("declared", F.explode(_count_ngrams("text")).alias("g"))
         .groupBy("declared", "g.bucket")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
 from sparkelt.llm.hashing import utf8
+from sparkelt.llm.scratch import drawn_by
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW = 64
@@ -28,7 +29,7 @@ STRIDE = WINDOW // 2
 HIDDEN = 16
 # Windows to learn from, at most about this many.
 TRAIN_WINDOWS = 2_000
-STEPS, BATCH, RATE = 125, 64, 0.02
+STEPS, BATCH, RATE = 250, 64, 0.02
 
 Span = tuple[str, int, int]
 
@@ -41,6 +42,12 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile("[^0-9]+")
 
 
+def _is_byte(number: str) -> bool:
+    """Whether a run of digits, however long, is at most 255."""
+    number = number.lstrip("0")
+    return len(number) < 4 and int(number or 0) < 256
+
+
 def _luhn(digits: str) -> bool:
     twice = [int(d) * 2 for d in digits[-2::-2]]
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in twice)) % 10 == 0
@@ -51,7 +58,7 @@ def pattern_spans(text: str) -> list[Span]:
     out: list[Span] = []
     if "@" in text:
         out += [("email", *m.span()) for m in _EMAIL.finditer(text) if m[1]]
-    out += [("ip", *m.span()) for m in _IP.finditer(text) if m[1] and all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    out += [("ip", *m.span()) for m in _IP.finditer(text) if m[1] and all(map(_is_byte, m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = _NO_DIGIT.sub("", m[0])
         if 16 <= len(digits) <= 19 and _luhn(digits):
@@ -253,7 +260,7 @@ def fit_tagger(documents: DataFrame, text: Column, *, train_windows: int = TRAIN
     Without any window (no text has a digit or an ``@``) there is no tagger."""
     texts = documents.select(text.alias("text")).where(F.col("text").rlike("[0-9@]"))
     share = min(1.0, train_windows / max(texts.count(), 1))  # a text has one window at least
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    drawn = texts.where(drawn_by(F.xxhash64("text"), share))
     rows = drawn.select(F.explode(_labelled_windows("text")).alias("w")).select("w.*", F.xxhash64("w").alias("h"))
     got = rows.orderBy("h", "x", "tags").limit(train_windows).collect()
     if not got:
@@ -262,7 +269,16 @@ def fit_tagger(documents: DataFrame, text: Column, *, train_windows: int = TRAIN
     return train_tagger(as_rows("x"), as_rows("tags"))
 
 
-_LEAST_DIGITS = {"email": 0, "ip": 4, "card": 12, "phone": 7}
+def _possible(kind: str, part: str) -> bool:
+    """Whether a span of the tagger can be of its kind at all."""
+    digits = _NO_DIGIT.sub("", part)
+    if kind == "email":
+        return "@" in part.strip("@")
+    if kind == "ip":
+        return len(digits) >= 4 and all(map(_is_byte, _NO_DIGIT.sub(" ", part).split()))
+    if kind == "card":
+        return 12 <= len(digits) <= 19 and _luhn(digits)
+    return 7 <= len(digits) <= 15
 
 
 def all_spans(text: str, tagger: Tagger | None) -> list[tuple[str, int, int, bool]]:
@@ -272,8 +288,7 @@ def all_spans(text: str, tagger: Tagger | None) -> list[tuple[str, int, int, boo
     out = [(*s, True) for s in base]
     for kind, a, b in tagger.spans(text) if tagger else ():
         part = text[a:b]
-        possible = len(_NO_DIGIT.sub("", part)) >= _LEAST_DIGITS[kind] and (kind != "email" or "@" in part.strip("@"))
-        if possible and not any(a <= y and x <= b for _, x, y in base):
+        if _possible(kind, part) and not any(a <= y and x <= b for _, x, y in base):
             out.append((kind, a, b, False))
     return sorted(out, key=lambda s: (KINDS.index(s[0]), s[1]))
 

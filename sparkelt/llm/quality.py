@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType
 
 from sparkelt.llm.hashing import U64, row_slices, utf8, words
+from sparkelt.llm.scratch import drawn_by
 
 PASSAGE_BYTES = 512
 # Labelled documents to learn from, at most about this many, each with all its
@@ -155,7 +156,7 @@ def fit_quality(labelled: DataFrame, key: Column, text: Column, label: Column, *
     there is no model."""
     rows = labelled.select(key.alias("key"), text.alias("text"), label.alias("label")).where("label in (0, 1)")
     share = min(1.0, train_rows / max(rows.count(), 1))
-    chosen = rows.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < int(share * 1_000_000))
+    chosen = rows.where(drawn_by(F.xxhash64("key"), share))
     got = chosen.select("label", _passage_features("text").alias("x")).collect()
     if not got:
         return None

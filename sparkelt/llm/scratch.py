@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.session import configure, new_workspace
@@ -26,6 +26,12 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def drawn_by(row_hash: Column, share: float) -> Column:
+    """True for about this share of the rows, however small it is."""
+    whole = 1 << 53  # the most steps that a double tells apart
+    return F.pmod(row_hash, F.lit(whole)) < F.lit(share * whole)
+
+
 class Scratch:
     """A fresh folder for the intermediate tables of one run."""
 

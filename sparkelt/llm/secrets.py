@@ -15,7 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkelt.llm.scratch import Scratch
+from sparkelt.llm.scratch import Scratch, drawn_by
 
 # Runs of at least eight key characters that hold a digit, follow an
 # assignment, or are twenty capital letters.
@@ -136,7 +136,7 @@ def find_secrets(
     if len(kinds) == 2:
         # Each kind gives up to half of the rows, since secrets are rare.
         share = F.when(F.col("label") == 1, train_rows / 2 / kinds[1]).otherwise(train_rows / 2 / kinds[0])
-        drawn = known.where(F.pmod(F.xxhash64("value", "before", "after"), F.lit(1_000_000)) < share * 1_000_000)
+        drawn = known.where(drawn_by(F.xxhash64("value", "before", "after"), share))
         columns = VectorAssembler(inputCols=[f"f_{k}" for k in features], outputCol="features")
         forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11, labelCol="label", featuresCol="features")
         model = forest.fit(columns.transform(drawn).select("features", F.col("label").cast("double").alias("label")))

@@ -23,6 +23,9 @@ def _odd_texts() -> list[str]:
     rng = random.Random(5)
     parts = [*"aslltrvemd''''  \n\t1é.!?   ", "'s", "'re", " '", "漢", "😀", "́", "x" * 60, "٣", "\x1c", "İ", "ß"]
     made = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(3000)]
+    # Every character between an apostrophe's two sides, newer letters included.
+    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    made += ["".join(f"a{chr(c)}'s" for c in points[i : i + 4096]) for i in range(0, len(points), 4096)]
     return [*made, "", "a" * 5000, " " * 300, "<|endoftext|>", "It's we'll 'round"]
 
 
