@@ -253,7 +253,8 @@ def embedding_links(
 
 
 def _tiles(indexed: DataFrame) -> DataFrame:
-    """Each vector once for every tile of each of its leaves."""
+    """Each vector once for every tile of each of its leaves. The tiles of a large
+    leaf are dealt over tasks, not left where the leaf is."""
     placed = indexed.withColumn("leaf", F.explode("leaves"))
     blocks = placed.groupBy("size", "leaf").agg(F.ceil(F.count(F.lit(1)) / TILE_VECTORS).alias("blocks"))
     placed = placed.join(blocks.hint("rebalance"), ["size", "leaf"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
@@ -261,4 +262,4 @@ def _tiles(indexed: DataFrame) -> DataFrame:
     return placed.select("*", partner).select(
         "size", "leaf", "id", "copies", "vector", "leaves", "block",
         F.least("block", "partner").alias("one"), F.greatest("block", "partner").alias("other"),
-    )
+    ).repartition("size", "leaf", "one", "other")

@@ -189,7 +189,8 @@ def jaccard_join(
 
 
 def _tiles(docs: DataFrame, classes: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
-    """The texts of each group, copied to the tiles that compare its blocks."""
+    """The texts of each group, copied to the tiles that compare its blocks. The
+    tiles of a large group are dealt over tasks, not left where the group is."""
     chosen = classes.join(groups.withColumnRenamed("node", "id"), "id")
     texts = docs.join(chosen, "id").where(F.unhex(F.md5("text")) == F.col("digest"))
     texts = scratch.save(texts.drop("digest").dropDuplicates(["id"]), "texts")
@@ -210,4 +211,4 @@ def _tiles(docs: DataFrame, classes: DataFrame, groups: DataFrame, scratch: Scra
         "block",
         F.least("block", "partner").alias("one"),
         F.greatest("block", "partner").alias("other"),
-    )
+    ).repartition("component", "one", "other")

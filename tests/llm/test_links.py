@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from made_texts import session, texts
 from sparkelt.llm import embedding_links, jaccard_join
@@ -74,3 +75,26 @@ def test_embedding_links_inside_a_large_dense_group(session):
 def test_empty_tables(session):
     assert jaccard_join.jaccard_join(session.createDataFrame([], "doc_id long, text string")).count() == 0
     assert embedding_links.embedding_links(session.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_tiles_of_one_group_are_spread_over_tasks(session, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_TEXTS", 5)
+    monkeypatch.setattr(embedding_links, "TILE_VECTORS", 5)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: session.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        session.conf.set(k, v)
+    try:
+        ids = session.range(60).withColumn("copies", F.lit(1))
+        texts = ids.withColumn("text", F.concat(F.lit("text "), "id"))
+        classes = texts.select("id", "copies", F.unhex(F.md5("text")).alias("digest"))
+        groups = ids.select(F.col("id").alias("node"), F.lit(0).alias("component"))
+        tiles = jaccard_join._tiles(texts.select("id", "text"), classes, groups, Scratch(session, "test"))
+        vectors = ids.select("*", F.lit(2).alias("size"), F.array(F.lit(1.0), "id").alias("vector"), F.array(F.lit(7)).alias("leaves"))
+        for dealt in (tiles, embedding_links._tiles(vectors)):
+            places = dealt.select("one", "other", F.spark_partition_id().alias("task")).distinct().collect()
+            assert len(places) == len({(r.one, r.other) for r in places}) > 60  # a tile is in one place
+            assert len({r.task for r in places}) == 8
+    finally:
+        for k, v in before.items():
+            session.conf.set(k, v)
