@@ -156,7 +156,7 @@ def products_bought_together(raw_order_items: DataFrame, block: int = BASKET_BLO
 # -- payments ----------------------------------------------------------------------
 
 
-def _cents(amount: str) -> Column:
+def cents(amount: str) -> Column:
     """An amount to the nearest cent, exact from here on; null counts as 0."""
     return F.coalesce(F.round(F.col(amount).cast("decimal(24,8)"), 2), F.lit(0)).cast("decimal(18,2)")
 
@@ -169,8 +169,8 @@ def order_payment_reconciliation(raw_order_items: DataFrame, raw_order_payments:
     with a single shuffle that combines amounts first.
     """
     none = F.lit(0).cast("decimal(18,2)")
-    owed = raw_order_items.distinct().select("order_id", (_cents("price") + _cents("freight_value")).alias("owed"), none.alias("paid"))
-    paid = raw_order_payments.distinct().select("order_id", none.alias("owed"), _cents("payment_value").alias("paid"))
+    owed = raw_order_items.distinct().select("order_id", (cents("price") + cents("freight_value")).alias("owed"), none.alias("paid"))
+    paid = raw_order_payments.distinct().select("order_id", none.alias("owed"), cents("payment_value").alias("paid"))
     totals = owed.union(paid).groupBy("order_id").agg(
         F.sum("owed").cast("decimal(18,2)").alias("items_total"),
         F.sum("paid").cast("decimal(18,2)").alias("paid_total"),

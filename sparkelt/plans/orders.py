@@ -280,12 +280,11 @@ def top_customers_by_orders(pairs: DataFrame, n: int = 100) -> DataFrame:
 # -- delivery ------------------------------------------------------------------
 
 
-def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
-    """Current delivered orders with their customer states and lead times.
+def delivered_orders(raw_orders: DataFrame) -> DataFrame:
+    """Current delivered orders with their lead times.
 
-    One row per distinct (order_id, customer_state); ``lead_days`` is
-    delivered minus purchase in days, ``late`` whether delivery came
-    strictly after the estimate (a null estimate is not late).
+    ``lead_days`` is delivered minus purchase in days, ``late`` whether delivery
+    came strictly after the estimate (a null estimate is not late).
     """
     cur = latest_order_state(raw_orders).where(
         (F.col("order_status") == "delivered")
@@ -295,7 +294,7 @@ def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFram
     purchase = utc_instant("order_purchase_timestamp")
     delivered = utc_instant("order_delivered_customer_date")
     estimate = utc_instant("order_estimated_delivery_date")
-    timed = cur.select(
+    return cur.select(
         "order_id",
         "customer_id",
         ((F.unix_micros(delivered) - F.unix_micros(purchase)) / F.lit(86_400_000_000.0)).alias(
@@ -303,8 +302,13 @@ def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFram
         ),
         F.coalesce(delivered > estimate, F.lit(False)).alias("late"),
     )
+
+
+def delivered_pairs(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """One row per distinct (order_id, customer_state) of the delivered orders,
+    with the columns of :func:`delivered_orders`."""
     states = raw_customers.select("customer_id", "customer_state").distinct()
-    return skew_join(timed, states, ["customer_id"])
+    return skew_join(delivered_orders(raw_orders), states, ["customer_id"])
 
 
 def delivery_performance_by_state(pairs: DataFrame) -> DataFrame:
