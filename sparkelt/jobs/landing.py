@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.operators import checks
-from sparkelt.plans import ingest, landing_reports, marts
+from sparkelt.plans import ingest, landing_reports, marts, typed_load
 from sparkelt.session import configure, new_workspace
 from sparkelt.sinks.tables import publish_table
 from sparkelt.sources.tables import read_table
@@ -145,3 +145,10 @@ def review_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
         "ORDER_ID string, REVIEW_SCORE string, REVIEW_COMMENT_MESSAGE string",
     )
     return landing_reports.review_score_distribution(reviews)
+
+
+def marketplace_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every routed file into typed tables; report loaded and rejected
+    records of each."""
+    root = new_workspace(spark, "typed_load")
+    return typed_load.typed_load(_landed(spark, data_dir), _routes(spark, data_dir), root).report

@@ -14,8 +14,8 @@ ORDER_FILE_COLUMNS = ("order_id", "customer_id", "order_status", *marts.ORDER_TI
 WALL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # Value shapes for type inference of CSV text.
-_BIGINT_TEXT = r"^[+-]?\d+$"
-_DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+BIGINT_TEXT = r"^[+-]?\d+$"
+DOUBLE_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def zip_extract(landed: DataFrame) -> DataFrame:
@@ -109,9 +109,9 @@ def csv_scan_inferred(landed: DataFrame, routes: DataFrame) -> DataFrame:
     per_column = data.groupBy("PATH", "POS").agg(
         F.count("VALUE").alias("__values"),
         F.count_if(F.col("VALUE").isNotNull() & ~(
-            F.col("VALUE").rlike(_BIGINT_TEXT) & F.col("VALUE").try_cast("bigint").isNotNull()
+            F.col("VALUE").rlike(BIGINT_TEXT) & F.col("VALUE").try_cast("bigint").isNotNull()
         )).alias("__not_bigint"),
-        F.count_if(F.col("VALUE").isNotNull() & ~F.col("VALUE").rlike(_DOUBLE_TEXT)).alias("__not_double"),
+        F.count_if(F.col("VALUE").isNotNull() & ~F.col("VALUE").rlike(DOUBLE_TEXT)).alias("__not_double"),
     )
     headers = records.where(F.col("RECORD_NO") == 0).select(
         "PATH", "TABLE_NAME", F.posexplode("FIELDS").alias("POS", "NAME")
