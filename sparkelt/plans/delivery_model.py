@@ -65,7 +65,7 @@ def fit(deliveries: DataFrame) -> PipelineModel | None:
     if deliveries.isEmpty():
         return None
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    return Pipeline(stages=[assembler, LogisticRegression(regParam=1e-4, maxIter=100)]).fit(deliveries)
+    return Pipeline(stages=[assembler, LogisticRegression(regParam=1e-4, maxIter=20)]).fit(deliveries)
 
 
 def late_delivery_forecast(raw_orders: DataFrame) -> DataFrame:
