@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkelt.operators import checks
-from sparkelt.plans import ingest, landing_reports, marts, typed_load
+from sparkelt.plans import corrections, ingest, landing_reports, marts, typed_load
 from sparkelt.session import configure, new_workspace
 from sparkelt.sinks.tables import publish_table
 from sparkelt.sources.tables import read_table
@@ -152,3 +152,12 @@ def marketplace_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     records of each."""
     root = new_workspace(spark, "typed_load")
     return typed_load.typed_load(_landed(spark, data_dir), _routes(spark, data_dir), root).report
+
+
+def marketplace_reload_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every routed file as it first landed, then replace the records of
+    those that landed again with corrected content; report what changed."""
+    tables = corrections.FileTables(spark, new_workspace(spark, "corrections"))
+    landed, routes = _landed(spark, data_dir), _routes(spark, data_dir)
+    corrections.load_first_landings(landed, routes, tables)
+    return corrections.reload_corrections(landed, routes, tables)
