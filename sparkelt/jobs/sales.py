@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkelt.plans import marketplace, sales
+from sparkelt.plans import freight, marketplace, marts, order_volume, sales
 from sparkelt.plans import weather as w
 from sparkelt.session import configure, new_workspace
 from sparkelt.sinks.tables import write_version
@@ -52,3 +52,19 @@ def delivery_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, customers, payloads = _tables(spark, data_dir, "raw_orders", "raw_customers", "weather_payloads")
     checked = w.stage_checked(payloads, new_workspace(spark, "weather") + "/checked")
     return sales.delivery_weather(orders, customers, w.distinct_observations(w.observations(checked)))
+
+
+def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight and lead time by distance; places come from the landed files."""
+    landed, *tables = _tables(spark, data_dir, "landed_files", "raw_orders", "raw_customers", "raw_order_items", "raw_sellers")
+    return freight.freight_by_distance(*tables, freight.landed_places(landed))
+
+
+def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly orders per state, the last four weeks and the next four. The weekly
+    counts are stored once, since the forecast reads them several times."""
+    purchases = marts.build_marts(*_tables(spark, data_dir, "raw_orders", "raw_customers"))["int_orders_join_customers"]
+    weekly = order_volume.weekly_orders(purchases)
+    location = new_workspace(spark, "sales") + "/weekly_orders"
+    write_version(weekly, location)
+    return order_volume.forecast_orders(spark.read.parquet(location))
