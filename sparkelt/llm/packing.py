@@ -3,8 +3,9 @@
 Documents are dealt to partitions, and each partition is packed best-fit
 decreasing. Dual feasible functions then give a number of sequences that no
 packing of the partition can go below; a partition that meets it is certified.
-The others hand over the documents of their sequences with gaps, which are dealt
-anew among fewer partitions and packed again, as long as that saves sequences.
+The others hand over the documents of their emptiest sequences, which are dealt anew
+among half as many partitions and packed again. They hand over no more than these
+can take, so no task packs more than its share, the last one included.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ PIECES_PER_TASK = 60_000
 CACHE_WORDS = 300_000
 # Marks that the tokenizer parts from the letters before them.
 _MARKS = ".,;:!?%*&$#|)\"-"
+# Place of sequences that are never packed again.
+_KEPT = 1 << 62
 
 
 class WordIds:
@@ -190,8 +193,13 @@ def _pack_partition(capacity: int, round_: int):
         gap = used < capacity
         # A certified partition still shares its emptiest sequence.
         give = (gap & (used == used.min())) if certified else gap
+        # Pieces in emptier sequences of this partition.
+        order, held = np.argsort(used, kind="stable"), np.bincount(sequence, minlength=len(used))
+        emptier = np.empty(len(used), np.int64)
+        emptier[order] = np.cumsum(held[order]) - held[order]
+        emptier[~give] = _KEPT
         number = (round_ << 56) + (TaskContext.get().partitionId() << 32)
-        for name, values in (("sequence_id", number + sequence), ("offset", offset), ("open", give[sequence])):
+        for name, values in (("sequence_id", number + sequence), ("offset", offset), ("emptier", emptier[sequence])):
             rows = rows.append_column(name, pa.array(values))
         yield from rows.to_batches(max_chunksize=50_000)
 
@@ -202,34 +210,36 @@ def pack_pieces(pieces: DataFrame, scratch: Scratch, *, capacity: int = CAPACITY
     """Place pieces (``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``)
     into sequences; adds ``sequence_id`` and ``offset``.
 
-    Sequences with room are packed again, in at most half as many partitions each
-    time, until a single partition saves no sequence."""
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, open boolean"
+    Sequences with room are packed again, the emptiest first, in at most half as
+    many partitions each time, until a single partition saves no sequence. However
+    many partitions there are, each gets about ``PIECES_PER_TASK`` pieces at most."""
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, emptier long"
     sequences = lambda df: df.agg(F.count(F.when(F.col("offset") == 0, 1)), F.count(F.lit(1))).first()
-    waiting, done, before = pieces, [], None
-    tasks = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
-    for round_ in itertools.count():
-        deal = F.xxhash64("doc_id", "piece", F.lit(round_))
-        packed = waiting.withColumn("deal", deal).repartition(tasks, "deal").mapInArrow(_pack_partition(capacity, round_), schema)
-        packed = scratch.save(packed, "packed")
-        if before is not None and sequences(packed)[0] >= before:
-            # The exchange saved nothing, so the packing before it stays.
-            if tasks == 1:
-                break
-            tasks //= 2
-            continue
-        if done:
-            done[-1] = done[-1].where("not open")
-        done.append(packed)
-        waiting = packed.where("open")
+
+    def pack(rows: DataFrame, tasks: int, round_: int) -> DataFrame:
+        dealt = rows.withColumn("deal", F.xxhash64("doc_id", "piece", F.lit(round_))).repartition(tasks, "deal")
+        return scratch.save(dealt.mapInArrow(_pack_partition(capacity, round_), schema), "packed")
+
+    made_by = max(1, math.ceil(pieces.count() / PIECES_PER_TASK))
+    last, done, tasks = pack(pieces, made_by, 0), [], max(1, made_by // 2)
+    for round_ in itertools.count(1):
+        handed_on = F.col("emptier") < max(1, PIECES_PER_TASK * tasks // made_by)
+        waiting = last.where(handed_on)
         before, left = sequences(waiting)
         if before < 2:
             break
-        tasks = max(1, min(tasks // 2, math.ceil(left / PIECES_PER_TASK)))
-    out = done[0]
-    for more in done[1:]:
+        tasks = min(tasks, math.ceil(left / PIECES_PER_TASK))
+        packed = pack(waiting, tasks, round_)
+        if sequences(packed)[0] < before:
+            done.append(last.where(~handed_on))
+            last, made_by = packed, tasks
+        elif tasks == 1:  # the exchange saved nothing, so the packing before it stays
+            break
+        tasks = max(1, tasks // 2)
+    out = last
+    for more in done:
         out = out.union(more)
-    return out.drop("open")
+    return out.drop("emptier")
 
 
 def pack_documents(

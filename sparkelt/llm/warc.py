@@ -12,8 +12,9 @@ they are in.
 
 from __future__ import annotations
 
-import zlib
+import gzip
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,8 @@ FILE_BYTES = 16 << 20
 MAX_RECORDS_PER_FILE = 20_000
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
+# What a revisit record says of its page: the payload equals an earlier one.
+_SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -70,10 +73,10 @@ def _record(kind: str, name: str, block: bytes, **headers: object) -> str:
     return "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""]) + block.decode()
 
 
-def _page_records(page: int, url: str | None, html: str | None, digest: str, first: int | None) -> list[str]:
-    about = {"Target_URI": "".join((url or "about:blank").split()), "Payload_Digest": f"sha1:{digest}"}
+def _page_records(page: int, url: str | None, html: str | None, digest: str, first: int | None, date: str) -> list[str]:
+    about = {"Date": date, "Target_URI": "".join((url or "about:blank").split()), "Payload_Digest": f"sha1:{digest}"}
     if first is not None:
-        return [_record("revisit", f"{page}", b"", Refers_To=f"<urn:page:{first}>", **about)]
+        return [_record("revisit", f"{page}", b"", Refers_To=f"<urn:page:{first}>", Profile=_SAME_PAYLOAD, **about)]
     block = _chunked((html or "").encode())
     cuts = [0]
     while cuts[-1] < len(block):
@@ -88,13 +91,13 @@ def _page_records(page: int, url: str | None, html: str | None, digest: str, fir
     for n, part in enumerate(parts[1:], 2):
         total = len(block) if n == len(parts) else None
         origin = f"<urn:page:{page}>"
-        out.append(_record("continuation", f"{page}:{n}", part, Segment_Number=n, Segment_Origin_ID=origin, Segment_Total_Length=total))
+        out.append(_record("continuation", f"{page}:{n}", part, Date=date, Segment_Number=n, Segment_Origin_ID=origin, Segment_Total_Length=total))
     return out
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def _records(page: pa.Array, url: pa.Array, html: pa.Array, digest: pa.Array, first: pa.Array) -> pa.Array:
-    rows = zip(*(c.to_pylist() for c in (page, url, html, digest, first)))
+def _records(page: pa.Array, url: pa.Array, html: pa.Array, digest: pa.Array, first: pa.Array, date: pa.Array) -> pa.Array:
+    rows = zip(*(c.to_pylist() for c in (page, url, html, digest, first, date)))
     return pa.array([_page_records(*row) for row in rows], pa.list_(pa.string()))
 
 
@@ -112,8 +115,9 @@ def write_archives(pages: DataFrame, path: str, scratch: Scratch, *, min_revisit
     again = scratch.save(again, "revisits")  # stored, so its size decides how it is joined
     rows, size = prints.agg(F.count(F.lit(1)), F.sum("bytes")).first()
     per_file = max(1, min(MAX_RECORDS_PER_FILE, FILE_BYTES * rows // max(size or 0, 1)))
+    date = F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"))
     records = pages.join(again, "page_id", "left").select(
-        F.explode(_records("page_id", "url", "html", base32_sha1(html), "first")).alias("value")
+        F.explode(_records("page_id", "url", "html", base32_sha1(html), "first", date)).alias("value")
     )
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path)
 
@@ -154,7 +158,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch.column(0):
             rows, size = [], 0
-            for row in _parse(zlib.decompress(content.as_py(), 31)):
+            for row in _parse(gzip.decompress(content.as_py())):
                 rows.append(row)
                 size += len(row[-1])
                 if size > 4 << 20:
@@ -170,7 +174,7 @@ def _payload(blocks: pa.Array) -> pa.Array:
 
 
 def read_archives(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """Pages of the archives under ``path``.
+    """Pages of the archives under ``path``, compressed whole or record by record.
 
     Continuation records are grouped by the record they continue, put in order
     of their segment numbers and checked against the stated total length; a

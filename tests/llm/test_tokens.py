@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from made_texts import session
@@ -81,6 +82,30 @@ def test_gaps_of_all_partitions_are_joined(session, monkeypatch):
     assert sorted(r.offset for r in packed) == list(range(640))
 
 
+def test_no_task_packs_more_than_its_share(session, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_TASK", 500)
+    loads = []
+
+    class Watched(Scratch):
+        def save(self, df, name):
+            saved = super().save(df, name)
+            loads.append([r["count"] for r in saved.groupBy(F.shiftright("sequence_id", 32)).count().collect()])
+            return saved
+
+    pieces = session.range(8000).selectExpr("id AS doc_id", "0 AS piece", "0L AS start", "600 + xxhash64(id) % 150 + 150 AS length", "id AS ids_crc32")
+    packed = packing.pack_pieces(pieces, Watched(session, "test"), capacity=2048).collect()
+    assert len(loads) > 3 and len(loads[-1]) == 1
+    assert max(map(max, loads)) < 1.25 * 500
+    assert sorted(r.doc_id for r in packed) == list(range(8000))
+    filled = {}
+    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == filled.get(r.sequence_id, 0)
+        filled[r.sequence_id] = r.offset + r.length
+    assert max(filled.values()) <= 2048
+    in_one_task = packing.best_fit_decreasing(np.sort([r.length for r in packed])[::-1], 2048)[2]
+    assert len(filled) <= 1.01 * len(in_one_task)
+
+
 @pytest.mark.parametrize("lengths, least", [([], 0), ([6, 6, 6], 3), ([5, 5, 5, 5], 2), ([4, 4, 4, 4], 2), ([10, 1], 2)])
 def test_lower_bound(lengths, least):
     assert packing.fewest_sequences(np.array(lengths, dtype=np.int64), 10) == least
