@@ -33,3 +33,11 @@ def test_search_equals_full_scoring(spark):
     assert got.keys() == want.keys()
     assert [got[k][1] for k in sorted(got)] == pytest.approx([want[k][1] for k in sorted(got)])
     assert sum(got[k][0] == want[k][0] for k in got) >= len(got) - 4  # sums may differ in the last digit on ties
+
+
+def test_search_of_copies_and_of_texts_without_words(spark):
+    texts = ["red fox", "red fox", "red fox", None, "", "blue"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = top_documents(df, F.lit(True), top=2).collect()
+    assert sorted((r.query_id, r["rank"], r.doc_id) for r in found) == [(q, k, k - 1) for q in range(3) for k in (1, 2)] + [(5, 1, 5)]
+    assert top_documents(df.where("doc_id in (3, 4)"), F.lit(True)).count() == 0
