@@ -4,9 +4,11 @@ import math
 import random
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from sparkelt.llm.scratch import Scratch
 from sparkelt.llm.search import B, K1, top_documents
 
 
@@ -35,6 +37,24 @@ def test_search_equals_full_scoring(spark):
     assert sum(got[k][0] == want[k][0] for k in got) >= len(got) - 4  # sums may differ in the last digit on ties
 
 
+def test_large_shards_are_stored_one_by_one(spark, monkeypatch):
+    """Neither the writer nor a reader of the index holds more than a large shard."""
+    saved, save = {}, Scratch.save
+
+    def spy(self, df, name, *options):
+        saved[name] = save(self, df, name, *options)
+        return saved[name]
+
+    monkeypatch.setattr(Scratch, "save", spy)
+    words = F.transform(F.sequence(F.lit(1), F.lit(120)), lambda i: F.hash("doc_id", i).cast("string"))
+    df = spark.range(0, 20_000, 1, 1).withColumnRenamed("id", "doc_id").withColumn("text", F.array_join(words, " "))
+    found = top_documents(df, F.col("doc_id") % 10_000 == 0).where("rank = 1").collect()
+    assert sorted((r.query_id, r.doc_id) for r in found) == [(0, 0), (10_000, 10_000)]
+    files = [pq.ParquetFile(path.removeprefix("file:")).metadata for path in saved["index"].inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == 3 and max(groups) == 1
+
+
 def test_search_of_copies_and_of_texts_without_words(spark):
     texts = ["red fox", "red fox", "red fox", None, "", "blue"]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
